@@ -3,8 +3,7 @@
 Payload members are parsed as text (the JSON parser's fast path): strings unquoted, numbers
 and booleans as written, objects and arrays as their JSON text. Only a member whose text
 starts with a brace or bracket is ambiguous - an object, or a string that starts that way -
-and only for those rare rows is the member parsed again as a Variant to learn its JSON
-type. Everything is a built-in expression and stays inside whole-stage codegen.
+and only for those rare rows is the member parsed again to learn its JSON type. Everything is a built-in expression and stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -17,11 +16,19 @@ def _looks_structured(s: Column) -> Column:
     return s.startswith("{") | s.startswith("[")
 
 
-def member_is_structured(text: Column, name: str) -> Column:
-    """True when member ``name`` of the JSON object ``text`` is an object or an array."""
-    member = F.from_json(text, f"struct<`{name}`: variant>")[name]
-    t = F.schema_of_variant(member)
-    return t.startswith("OBJECT") | t.startswith("ARRAY")
+def member_is_structured(text: Column, name: str, member: Column) -> Column:
+    """True when member ``name`` of the JSON object ``text`` is an object or an array.
+
+    ``member`` is that member parsed to text; the object is parsed again, as a map or a
+    list, only for rows whose member text starts with a brace or bracket.
+    """
+    as_object = F.from_json(text, f"struct<`{name}`: map<string, string>>")[name]
+    as_array = F.from_json(text, f"struct<`{name}`: array<string>>")[name]
+    return (
+        F.when(member.startswith("{"), as_object.isNotNull())
+        .when(member.startswith("["), as_array.isNotNull())
+        .otherwise(F.lit(False))
+    )
 
 
 def is_scalar(s: Column, text: Column, name: str) -> Column:
@@ -30,7 +37,7 @@ def is_scalar(s: Column, text: Column, name: str) -> Column:
     ``s`` is the member as parsed to text, ``text`` the whole object it came from.
     """
     return s.isNotNull() & F.when(
-        _looks_structured(s), ~member_is_structured(text, name)
+        _looks_structured(s), ~member_is_structured(text, name, s)
     ).otherwise(F.lit(True))
 
 
