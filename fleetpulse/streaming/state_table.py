@@ -1,0 +1,61 @@
+"""A stored table of the latest row per key, upserted batch by batch.
+
+Each merge writes a complete new version ``<path>/v=<n>`` and Spark's job commit marks it
+with ``_SUCCESS``; readers take the highest committed version, so a reader never sees a
+half-written merge and a failed merge leaves the previous version current. A merge keeps,
+per key, the row with the greatest ``(timestamp, offset, partition)``, which makes merging
+the same batch twice a no-op and lets late or repeated rows arrive in any order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetpulse.operators.status import ORDER_COLUMNS, latest_per_key
+from fleetpulse.sources.topic import exists, list_dirs
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of the table whose write committed, in increasing order."""
+    versions = []
+    for name in list_dirs(spark, path):
+        if name.startswith("v=") and name[2:].isdigit():
+            if exists(spark, f"{path}/{name}/_SUCCESS"):
+                versions.append(int(name[2:]))
+    return sorted(versions)
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the table, or None before the first merge."""
+    versions = committed_versions(spark, path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{path}/v={versions[-1]}")
+
+
+def merge_latest(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    values: list[str],
+    partitions: int | None = None,
+) -> int:
+    """Upsert ``updates`` into the table at ``path``; returns the new version number.
+
+    A stored row is replaced only by a row of the same key with a later timestamp, or an
+    equal timestamp and higher offset, then higher partition. The table is clustered by
+    key hash, so each merge is one shuffle of the table plus the batch.
+    """
+    columns = [*keys, *ORDER_COLUMNS, *values]
+    rows = updates.select(*columns)
+    current = read_state(spark, path)
+    if current is not None:
+        rows = current.select(*columns).unionByName(rows)
+    merged = latest_per_key(rows, keys, values).select(*columns)
+    if partitions:
+        merged = merged.repartition(partitions, *keys)
+    versions = committed_versions(spark, path)
+    version = (versions[-1] + 1) if versions else 1
+    merged.write.mode("overwrite").parquet(f"{path}/v={version}")
+    return version
