@@ -72,10 +72,24 @@ def read_topic(
         )
         return df.select(*WIRE_COLUMNS)
     if not stream:
-        return spark.read.schema(WIRE_SCHEMA).parquet(source).select(*WIRE_COLUMNS)
+        return balance(spark.read.schema(WIRE_SCHEMA).parquet(source).select(*WIRE_COLUMNS))
     return _stream_parquet(spark, source, WIRE_SCHEMA, max_files_per_trigger).select(*WIRE_COLUMNS)
 
 
+def balance(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when it yields fewer splits than there are.
+
+    A large table always has more splits than the cluster has cores, and is left as is.
+    A small table stored as one Parquet row group is read by a single task, which would
+    then also do all of the JSON decoding; a round-robin repartition of its raw rows is
+    far cheaper than that decode.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def _stream_parquet(spark: SparkSession, source: str, schema, max_files_per_trigger):
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -97,7 +111,7 @@ def read_archive(spark: SparkSession, source: str, stream: bool = False) -> Data
     if is_file(spark, source) or source.endswith(".parquet"):
         if stream:
             return _stream_parquet(spark, source, ARCHIVE_SCHEMA, None)
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(source)
+        return balance(spark.read.schema(ARCHIVE_SCHEMA).parquet(source))
     reader = spark.readStream if stream else spark.read
     return reader.format("text").load(source).select("value", F.col("bucket").cast("string"))
 
