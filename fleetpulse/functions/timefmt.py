@@ -2,8 +2,10 @@
 
 Chart labels print the time of day followed by the whole milliseconds, left-padded to at
 least two digits: 5 ms is ``.05``, 50 ms ``.50`` and 123 ms ``.123``. Spark's own ``SS``
-pattern prints hundredths instead, so the fraction is formatted by hand. Labels are in the
-session time zone; the jobs run in UTC.
+pattern prints hundredths instead, so the fraction is formatted by hand.
+
+Days, hours, labels and folder names are in UTC whatever the session time zone is: day and
+hour boundaries come from epoch arithmetic, and text is rendered from the UTC wall clock.
 """
 
 from __future__ import annotations
@@ -22,15 +24,41 @@ def from_epoch_millis(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
+_DAY_US = 86_400_000_000
+_HOUR_US = 3_600_000_000
+
+
+def utc_text(ts: Column, pattern: str) -> Column:
+    """A timestamp formatted with ``pattern`` on the UTC wall clock."""
+    local = ts.cast("timestamp_ntz")
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    return F.date_format(utc, pattern)
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """A timestamp truncated to the start of its UTC hour."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_HOUR_US)) * F.lit(_HOUR_US))
+
+
+def utc_day_start(ts: Column) -> Column:
+    """A timestamp truncated to the start of its UTC day."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(_DAY_US)) * F.lit(_DAY_US))
+
+
 def chart_time_label(ms: Column) -> Column:
-    """Label ``yyyy-MM-dd HH:mm:ss.<ms>`` from epoch milliseconds."""
+    """Label ``yyyy-MM-dd HH:mm:ss.<ms>`` (UTC) from epoch milliseconds."""
     whole = F.timestamp_millis(ms)
     return F.concat(
-        F.date_format(whole, "yyyy-MM-dd HH:mm:ss."),
+        utc_text(whole, "yyyy-MM-dd HH:mm:ss."),
         F.format_string("%02d", F.pmod(ms, F.lit(1000))),
     )
 
 
 def hour_bucket(ts: Column) -> Column:
-    """Archive folder name ``yyyy-MM-dd--HH`` of a timestamp."""
-    return F.date_format(ts, "yyyy-MM-dd--HH")
+    """Archive folder name ``yyyy-MM-dd--HH`` of a timestamp, in UTC."""
+    return utc_text(ts, "yyyy-MM-dd--HH")

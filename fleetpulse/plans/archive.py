@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.timefmt import utc_day_start
 from fleetpulse.operators import archive as lake
 from fleetpulse.operators.alerts import with_driver_alerts
 from fleetpulse.operators.charts import time_series
@@ -76,7 +77,7 @@ def archive_daily_records_chart(spark: SparkSession, tables_dir: str) -> DataFra
     rows = lake.archive_to_wire(raw_archive(spark, tables_dir))
     return time_series(
         rows,
-        F.date_trunc("day", "timestamp"),
+        utc_day_start(F.col("timestamp")),
         F.count(F.lit(1)),
         "Archived records per day",
         "time",

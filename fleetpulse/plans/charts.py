@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.timefmt import utc_hour
 from fleetpulse.operators.charts import (
     analysis_message,
     scalar_chart,
@@ -59,7 +60,7 @@ def hourly_records_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = decoded(car_feed(spark, tables_dir), ["id"])
     return time_series(
         rows,
-        F.date_trunc("hour", "timestamp"),
+        utc_hour(F.col("timestamp")),
         F.count(F.lit(1)),
         "Records per hour",
         "time",

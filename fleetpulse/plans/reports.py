@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.coerce import finite
-from fleetpulse.functions.timefmt import chart_time_label
+from fleetpulse.functions.timefmt import chart_time_label, utc_day, utc_hour
 from fleetpulse.operators.alerts import any_set, with_driver_alerts
 from fleetpulse.operators.analytics import (
     approx_distinct,
@@ -86,7 +86,7 @@ def _min_not_nan(column: str):
 def alert_counts_by_vehicle_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each driver warning counted per vehicle and UTC day, with records and any warning."""
     rows = alert_rows(car_feed(spark, tables_dir))
-    return rows.groupBy("id", F.to_date("timestamp").alias("day")).agg(
+    return rows.groupBy("id", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         *[_count_set(c).alias(n) for n, c in WARNING_COUNTS.items()],
         F.count_if(any_set(ALERT_COLUMNS)).alias("any_warning"),
@@ -123,7 +123,7 @@ def alerts_per_hour_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = alert_rows(car_feed(spark, tables_dir))
     return time_series(
         rows,
-        F.date_trunc("hour", "timestamp"),
+        utc_hour(F.col("timestamp")),
         F.count_if(any_set(ALERT_COLUMNS)),
         "Driver warnings per hour",
         "time",
@@ -309,7 +309,7 @@ def position_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_consumption_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean consumption and CO2 per vehicle from the eu extract, one copy per record."""
     rows = _distinct_records(_eu_extract(spark, tables_dir))
-    return rows.groupBy("id", F.to_date("timestamp").alias("day")).agg(
+    return rows.groupBy("id", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         _mean_finite("consumptionKm").alias("avg_consumption"),
         _mean_finite("co2Km").alias("avg_co2"),
@@ -319,7 +319,7 @@ def daily_consumption_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFr
 def vehicle_daily_health_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily lowest reading of each part per vehicle (NaN readings ignored)."""
     rows = _eu_extract(spark, tables_dir)
-    return rows.groupBy("id", F.to_date("timestamp").alias("day")).agg(
+    return rows.groupBy("id", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         *[_min_not_nan(c).alias(n) for n, c in HEALTH_NAMES.items()],
     )
@@ -403,7 +403,7 @@ def _decodes(spark: SparkSession, tables_dir: str, names: list[str]) -> DataFram
 def vehicle_activity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per vehicle and day with the first and last time it was heard from."""
     rows = _distinct_records(_decodes(spark, tables_dir, ["id"]))
-    return rows.groupBy("id", F.to_date("timestamp").alias("day")).agg(
+    return rows.groupBy("id", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
@@ -496,7 +496,7 @@ def hourly_fleet_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         | F.coalesce(low_oil(), F.lit(False))
         | F.coalesce(odd_cabin_temperature(), F.lit(False))
     )
-    return parsed.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return parsed.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(ok).alias("decoded"),
         F.count_distinct(F.when(ok, F.col("id"))).alias("vehicles"),
@@ -542,7 +542,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_vehicles_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct active vehicles per hour (HyperLogLog++, about 1% error)."""
     rows = _decodes(spark, tables_dir, ["id"])
-    return approx_distinct(rows, [F.date_trunc("hour", "timestamp").alias("hour")], "id")
+    return approx_distinct(rows, [utc_hour(F.col("timestamp")).alias("hour")], "id")
 
 
 def approx_top_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,3 +139,22 @@ def test_scalar_checks_tell_objects_from_text(spark):
 def test_chart_time_labels(spark, ms, label):
     (row,) = spark.range(1).select(chart_time_label(F.lit(ms).cast("long")).alias("l")).collect()
     assert row["l"] == label
+
+
+def test_times_stay_utc_in_any_session_zone(spark):
+    from fleetpulse.functions.timefmt import hour_bucket, utc_day, utc_hour
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        (row,) = spark.range(1).select(
+            chart_time_label(F.lit(1232133).cast("long")).alias("label"),
+            hour_bucket(F.timestamp_millis(F.lit(1232133))).alias("bucket"),
+            utc_day(F.timestamp_millis(F.lit(1232133))).cast("string").alias("day"),
+            F.unix_millis(utc_hour(F.timestamp_millis(F.lit(1232133)))).alias("hour_ms"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row["label"] == "1970-01-01 00:20:32.133"
+    assert row["bucket"] == "1970-01-01--00"
+    assert row["day"] == "1970-01-01"
+    assert row["hour_ms"] == 0
