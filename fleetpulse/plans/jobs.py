@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.alerts import with_driver_alerts
 from fleetpulse.operators.decode import decode_telemetry as decode_records
 from fleetpulse.operators.decode import decoded, quarantine
-from fleetpulse.operators.extract import with_extract
+from fleetpulse.operators.extract import extract_inputs, with_extract
 from fleetpulse.operators.messages import car_analysis_messages, fan_out_messages
 from fleetpulse.operators.recommendations import recommendation_columns, with_recommendations
 from fleetpulse.schema import (
@@ -54,7 +54,7 @@ def recommendation_rows(wire: DataFrame, temperature_key: str = "oilLevel") -> D
 
 def extract_rows(wire: DataFrame, region: str = "eu") -> DataFrame:
     """Records valid for the extract of ``region``, with the 14 fields and log position."""
-    return with_extract(decoded(wire), region)
+    return with_extract(decoded(wire, extract_inputs(region)), region)
 
 
 def driver_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
