@@ -83,3 +83,30 @@ def archive_daily_records_chart(spark: SparkSession, tables_dir: str) -> DataFra
         "time",
         "records",
     )
+
+
+def compact_archive(spark: SparkSession, source: str, target_root: str) -> str:
+    """Write the compacted archive as text under ``<target_root>/v=<n>/bucket=<hour>``.
+
+    Each run writes a complete new version next to the previous ones; Spark's job commit
+    marks it with ``_SUCCESS`` and readers take the newest committed version, so the
+    compacted period is replaced in one step and a failed run leaves the old one in place.
+    Returns the folder written.
+    """
+    from fleetpulse.streaming.state_table import committed_versions
+
+    lines = lake.rebucket_by_record_time(read_archive(spark, source))
+    versions = committed_versions(spark, target_root)
+    folder = f"{target_root}/v={(versions[-1] + 1) if versions else 1}"
+    lines.repartition("bucket").write.mode("overwrite").partitionBy("bucket").text(folder)
+    return folder
+
+
+def read_compacted(spark: SparkSession, target_root: str) -> DataFrame:
+    """The newest committed compacted archive as ``(value, bucket)`` lines."""
+    from fleetpulse.streaming.state_table import committed_versions
+
+    versions = committed_versions(spark, target_root)
+    if not versions:
+        raise FileNotFoundError(f"no committed compacted archive at {target_root}")
+    return read_archive(spark, f"{target_root}/v={versions[-1]}")
