@@ -1,5 +1,6 @@
-"""Reference SQL (DuckDB dialect) for reports that need no JSON decoding, over the tables
-registered as views under their names. Tests compare the Spark reports with these."""
+"""The same reports as plain SQL (DuckDB dialect), for reports that need no JSON decoding,
+over the tables registered as views under their names. Tests compare the Spark reports
+with these independent statements."""
 
 # Redelivery per log partition: rows, distinct offsets, repeated offsets, surplus copies.
 DUPLICATE_DELIVERY_SQL = """

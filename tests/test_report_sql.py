@@ -1,4 +1,4 @@
-"""Reports that need no JSON decoding against their DuckDB reference SQL."""
+"""Reports that need no JSON decoding against the same reports written in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ import collections
 import duckdb
 import pytest
 
-from fleetpulse.plans import reference_sql, reports
+from fleetpulse.plans import report_sql, reports
 
 CASES = [
-    (reports.duplicate_delivery_report, reference_sql.DUPLICATE_DELIVERY_SQL),
-    (reports.late_arrival_report, reference_sql.LATE_ARRIVAL_SQL),
-    (reports.time_labels, reference_sql.TIME_LABELS_SQL),
+    (reports.duplicate_delivery_report, report_sql.DUPLICATE_DELIVERY_SQL),
+    (reports.late_arrival_report, report_sql.LATE_ARRIVAL_SQL),
+    (reports.time_labels, report_sql.TIME_LABELS_SQL),
 ]
 
 
@@ -21,7 +21,7 @@ def _norm(row):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf01, query, sql):
+def test_matches_plain_sql(spark, sf01, query, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute(f"CREATE VIEW car_feed AS SELECT * FROM read_parquet('{sf01}/car_feed.parquet')")
