@@ -77,39 +77,61 @@ def left_out(wire: DataFrame) -> DataFrame:
     return staged.where(F.col("value").isNull() | ~kept).select(*wire.columns)
 
 
+_TYPED_LINE = (
+    "struct<`timestamp`: double, `offset`: double, `topic`: string, `key`: string, "
+    "`value`: string, `_malformed`: string>"
+)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse archive lines: adds ``line_status`` and the members of each line.
 
     ``line_status`` is ``empty`` (empty or white space), ``broken`` (not one JSON object),
     ``no_payload`` (an object without a ``value`` object) or ``ok``. Members: ``ts_ms``
-    (numeric timestamp), ``topic``, ``offset``, ``key`` and ``payload`` (the value object
-    as JSON text).
+    and ``offset`` (null unless the member is a JSON number), ``topic``, ``key`` and
+    ``payload`` (the value object as JSON text).
+
+    The line is parsed once with numeric members typed. Only a line that parse rejects
+    is parsed again with every member as text, to tell a torn line from an object whose
+    timestamp or offset is not a number.
     """
     text = F.col("value")
     staged = lines.select(
-        "*", F.explode(F.array(parse_members(text, LINE_MEMBERS))).alias("_line")
+        "*",
+        F.explode(
+            F.array(F.from_json(text, _TYPED_LINE, {"columnNameOfCorruptRecord": "_malformed"}))
+        ).alias("_typed"),
     )
-    line = F.col("_line")
-    one_object = is_one_object(text, line)
-    payload_text = line["value"]
+    typed = F.col("_typed")
+    fits = typed.isNotNull() & typed["_malformed"].isNull()
+    loose = parse_members(text, LINE_MEMBERS)
+    trimmed = F.trim(text)
+    braced = trimmed.startswith("{") & trimmed.endswith("}")
+    one_object = braced & F.when(fits, F.lit(True)).otherwise(is_one_object(text, loose))
+
+    def member(name: str):
+        return F.when(fits, typed[name]).otherwise(F.when(one_object, loose[name]))
+
+    payload_text = member("value")
     value_is_object = payload_text.startswith("{") & member_is_structured(text, "value", payload_text)
     status = (
-        F.when(F.trim(text) == "", F.lit("empty"))
+        F.when(trimmed == "", F.lit("empty"))
         .when(~one_object, F.lit("broken"))
         .when(~F.coalesce(value_is_object, F.lit(False)), F.lit("no_payload"))
         .otherwise(F.lit("ok"))
     )
+    numeric = one_object & typed.isNotNull()
     return staged.select(
         *lines.columns,
         F.inline(
             F.array(
                 F.struct(
                     status.alias("line_status"),
-                    F.when(one_object, line["timestamp"].try_cast("bigint")).alias("ts_ms"),
-                    F.when(one_object, line["topic"]).alias("topic"),
-                    F.when(one_object, line["offset"].try_cast("bigint")).alias("offset"),
-                    F.when(one_object, line["key"]).alias("key"),
-                    F.when(one_object, payload_text).alias("payload"),
+                    F.when(numeric, typed["timestamp"]).cast("bigint").alias("ts_ms"),
+                    member("topic").alias("topic"),
+                    F.when(numeric, typed["offset"]).cast("bigint").alias("offset"),
+                    member("key").alias("key"),
+                    payload_text.alias("payload"),
                 )
             )
         ),
