@@ -3,7 +3,8 @@
 Payload members are parsed as text (the JSON parser's fast path): strings unquoted, numbers
 and booleans as written, objects and arrays as their JSON text. Only a member whose text
 starts with a brace or bracket is ambiguous - an object, or a string that starts that way -
-and only for those rare rows is the member parsed again to learn its JSON type. Everything is a built-in expression and stays inside whole-stage codegen.
+and only for those rare rows is the member parsed again to learn its JSON type. Everything
+is a built-in expression and stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -12,10 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _looks_structured(s: Column) -> Column:
-    return s.startswith("{") | s.startswith("[")
-
-
 def member_is_structured(text: Column, name: str, member: Column) -> Column:
     """True when member ``name`` of the JSON object ``text`` is an object or an array.
 
@@ -31,51 +28,66 @@ def member_is_structured(text: Column, name: str, member: Column) -> Column:
     )
 
 
-def is_scalar(s: Column, text: Column, name: str) -> Column:
-    """True for a present, non-null JSON string, number or boolean member.
+def finite(c: Column) -> Column:
+    """True when a float is neither null, NaN nor infinite."""
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
-    ``s`` is the member as parsed to text, ``text`` the whole object it came from.
-    """
-    return s.isNotNull() & F.when(
-        _looks_structured(s), ~member_is_structured(text, name, s)
-    ).otherwise(F.lit(True))
 
+def greater(c: Column, bound: float) -> Column:
+    """Strict ``c > bound`` in which NaN compares false (Spark orders NaN above all)."""
+    return (c > F.lit(bound).cast("float")) & ~F.isnan(c)
 
-def as_text(s: Column, text: Column, name: str) -> Column:
-    """Exact text of a scalar member (strings unquoted, numbers and booleans as written)."""
-    return F.when(is_scalar(s, text, name), s)
 
+def less(c: Column, bound: float) -> Column:
+    """Strict ``c < bound`` in which NaN compares false."""
+    return (c < F.lit(bound).cast("float")) & ~F.isnan(c)
 
-def as_float32(s: Column, text: Column | None = None, name: str | None = None) -> Column:
-    """32-bit float from a JSON number or a string holding one; null otherwise.
 
-    NaN and infinities are kept, bare or quoted; a number beyond the float range becomes
-    infinity. Booleans, objects and arrays give null.
-    """
-    # The parser hands back the bare non-numeric literals NaN and Infinity in quotes.
-    quoted = s.startswith('"') & s.endswith('"') & (F.length(s) >= 2)
-    bare = F.when(quoted, s.substr(F.lit(2), F.length(s) - 2)).otherwise(s)
-    return bare.try_cast("float")
+# The coercions are built as SQL text: the decode needs dozens of them per query, and as
+# text they reach the JVM in one call per projection instead of one call per operator.
 
 
-def as_flag(s: Column, text: Column, name: str) -> Column:
-    """Boolean from any scalar member: true only for JSON true or the text 'true' in any case.
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    Null when the member is missing, null, an object or an array.
-    """
-    return F.when(is_scalar(s, text, name), F.lower(s) == "true")
 
+def structured_sql(text: str, name: str, member: str) -> str:
+    """SQL: member ``name`` of the JSON object in column ``text`` is an object or array."""
+    as_object = f"from_json({text}, {_sql_str(f'struct<`{name}`: map<string, string>>')}).`{name}`"
+    as_array = f"from_json({text}, {_sql_str(f'struct<`{name}`: array<string>>')}).`{name}`"
+    return (
+        f"(CASE WHEN startswith({member}, '{{') THEN {as_object} IS NOT NULL "
+        f"WHEN startswith({member}, '[') THEN {as_array} IS NOT NULL ELSE false END)"
+    )
 
-def finite(c: Column) -> Column:
-    """True when a float is neither null, NaN nor infinite."""
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
+def scalar_sql(member: str, text: str, name: str) -> str:
+    """SQL: the member is a present, non-null string, number or boolean."""
+    looks = f"(startswith({member}, '{{') OR startswith({member}, '['))"
+    return (
+        f"({member} IS NOT NULL AND (CASE WHEN {looks} "
+        f"THEN NOT {structured_sql(text, name, member)} ELSE true END))"
+    )
 
-def greater(c: Column, bound: float) -> Column:
-    """Strict ``c > bound`` in which NaN compares false (Spark orders NaN above all)."""
-    return (c > F.lit(bound).cast("float")) & ~F.isnan(c)
 
+def text_sql(member: str, text: str, name: str) -> str:
+    """SQL: exact text of a scalar member (strings unquoted, numbers and booleans as
+    written); null for a missing, null, object or array member."""
+    return f"(CASE WHEN {scalar_sql(member, text, name)} THEN {member} END)"
 
-def less(c: Column, bound: float) -> Column:
-    """Strict ``c < bound`` in which NaN compares false."""
-    return (c < F.lit(bound).cast("float")) & ~F.isnan(c)
+
+def flag_sql(member: str, text: str, name: str) -> str:
+    """SQL: boolean from any scalar member, true only for JSON true or the text 'true' in
+    any letter case; null for a missing, null, object or array member."""
+    return f"(CASE WHEN {scalar_sql(member, text, name)} THEN lower({member}) = 'true' END)"
+
+
+def float32_sql(member: str, text: str | None = None, name: str | None = None) -> str:
+    """SQL: 32-bit float from a JSON number or a string holding one, null otherwise.
+
+    NaN and infinities are kept, bare or quoted (the parser hands back the bare literals in
+    quotes); a number beyond the float range becomes infinity; booleans, objects and arrays
+    give null."""
+    quoted = f"(startswith({member}, '\"') AND endswith({member}, '\"') AND length({member}) >= 2)"
+    bare = f"(CASE WHEN {quoted} THEN substr({member}, 2, length({member}) - 2) ELSE {member} END)"
+    return f"try_cast({bare} AS FLOAT)"

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.coerce import as_flag, as_float32, as_text
+from fleetpulse.functions.coerce import flag_sql, float32_sql, text_sql
 from fleetpulse.schema import FLAG, FLOAT, PAYLOAD_FIELDS, PAYLOAD_NAMES, TEXT
 
 MALFORMED = "_malformed"
@@ -29,7 +29,7 @@ STATUS_NOT_OBJECT = "not_object"
 STATUS_NO_ID = "no_id"
 STATUS_OK = "ok"
 
-_COERCE = {TEXT: as_text, FLOAT: as_float32, FLAG: as_flag}
+_SQL_COERCE = {TEXT: text_sql, FLOAT: float32_sql, FLAG: flag_sql}
 
 
 def member_struct_ddl(names: list[str]) -> str:
@@ -68,34 +68,36 @@ def parse_telemetry(wire: DataFrame, names: list[str] | None = None) -> DataFram
     All wire columns are kept, so callers can still reach key, value and log position.
     ``names`` restricts the typed fields (``id`` is always read); the parse happens once per
     record. The parsed struct is produced by a generator so that filters on typed fields are
-    not pushed below it, which would repeat the JSON parse once per predicate.
+    not pushed below it, which would repeat the JSON parse once per predicate. The typed
+    fields also come out of a generator, so branch filters test computed columns instead of
+    re-evaluating every coercion.
     """
     wanted = list(PAYLOAD_NAMES if names is None else dict.fromkeys(["id", *names]))
-    staged = wire.select("*", utf8_text(F.col("value")).alias("_text"))
-    text = F.col("_text")
-    staged = staged.select(
-        "*",
-        F.explode(F.array(parse_members(text, wanted))).alias("_parsed"),
-        F.trim(text).alias("_trimmed"),
+    kinds = dict(PAYLOAD_FIELDS)
+    keep = [f"`{c}`" for c in wire.columns]
+    ddl = member_struct_ddl(wanted).replace("'", "\\'")
+    staged = wire.selectExpr(*keep, "make_valid_utf8(CAST(`value` AS STRING)) AS _text")
+    staged = staged.selectExpr(
+        *keep,
+        "_text",
+        f"explode(array(from_json(_text, '{ddl}', "
+        f"map('columnNameOfCorruptRecord', '{MALFORMED}')))) AS _parsed",
+        "trim(_text) AS _trimmed",
     )
-    parsed = F.col("_parsed")
+    typed = {
+        n: _SQL_COERCE[kinds[n]](f"_parsed.`{n}`", "_text", n) for n in wanted
+    }
     one_object = (
-        parsed.isNotNull()
-        & parsed[MALFORMED].isNull()
-        & F.col("_trimmed").startswith("{")
-        & F.col("_trimmed").endswith("}")
+        f"(_parsed IS NOT NULL AND _parsed.`{MALFORMED}` IS NULL "
+        "AND startswith(_trimmed, '{') AND endswith(_trimmed, '}'))"
     )
-    typed = {n: _COERCE[dict(PAYLOAD_FIELDS)[n]](parsed[n], text, n) for n in wanted}
     status = (
-        F.when(F.col("value").isNull(), F.lit(STATUS_NULL))
-        .when(~one_object, F.lit(STATUS_NOT_OBJECT))
-        .when(typed["id"].isNull(), F.lit(STATUS_NO_ID))
-        .otherwise(F.lit(STATUS_OK))
+        f"CASE WHEN `value` IS NULL THEN '{STATUS_NULL}' "
+        f"WHEN NOT {one_object} THEN '{STATUS_NOT_OBJECT}' "
+        f"WHEN {typed['id']} IS NULL THEN '{STATUS_NO_ID}' ELSE '{STATUS_OK}' END"
     )
-    # The typed fields also come out of a generator: branch filters then test the computed
-    # columns instead of re-evaluating every coercion inside the filter.
-    fields = F.struct(status.alias("status"), *[typed[n].alias(n) for n in wanted])
-    return staged.select(*[F.col(c) for c in wire.columns], F.inline(F.array(fields)))
+    fields = ", ".join([f"{status} AS status", *[f"{typed[n]} AS `{n}`" for n in wanted]])
+    return staged.selectExpr(*keep, f"inline(array(struct({fields})))")
 
 
 def decoded(wire: DataFrame, names: list[str] | None = None) -> DataFrame:
