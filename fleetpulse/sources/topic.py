@@ -96,9 +96,11 @@ def _stream_parquet(spark: SparkSession, source: str, schema, max_files_per_trig
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, source):
         # A file stream watches a directory; a single-file table is watched through its
-        # parent with a name filter.
+        # parent with a name filter. Each micro-batch of it is one split, so its rows are
+        # spread over the cores before the per-record work.
         reader = reader.option("pathGlobFilter", posixpath.basename(source))
-        source = posixpath.dirname(source)
+        rows = reader.parquet(posixpath.dirname(source))
+        return rows.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(source)
 
 
@@ -158,12 +160,22 @@ def write_archive(
     interval: str = "15 minutes",
     max_records_per_file: int = 1_000_000,
     available_now: bool = False,
+    cluster_buckets: bool = False,
 ):
     """Append archive lines as UTF-8 text under ``<root>/bucket=<yyyy-MM-dd--HH>``.
 
-    ``lines`` has ``value`` (the line) and ``bucket``. A stream rolls files at most every
-    ``interval`` and never writes more than ``max_records_per_file`` lines to one file.
+    ``lines`` has ``value`` (the line), ``bucket`` and ``offset``. A stream rolls files at
+    most every ``interval`` and never writes more than ``max_records_per_file`` lines to
+    one file.
+
+    A live micro-batch covers minutes, so its rows fall in one or two buckets spread over
+    all input partitions, and are written as they lie. A backfill batch covers many hours;
+    ``cluster_buckets`` range-partitions it by (bucket, offset) first, so each task writes
+    few buckets while a bucket holding much of the data is still split across tasks.
     """
+    if cluster_buckets:
+        parts = lines.sparkSession.sparkContext.defaultParallelism
+        lines = lines.repartitionByRange(parts, "bucket", "offset")
     if lines.isStreaming:
         trigger = {"availableNow": True} if available_now else {"processingTime": interval}
         return (
