@@ -1,10 +1,18 @@
 """A stored table of the latest row per key, upserted batch by batch.
 
-Each merge writes a complete new version ``<path>/v=<n>`` and Spark's job commit marks it
-with ``_SUCCESS``; readers take the highest committed version, so a reader never sees a
-half-written merge and a failed merge leaves the previous version current. A merge keeps,
-per key, the row with the greatest ``(timestamp, offset, partition)``, which makes merging
-the same batch twice a no-op and lets late or repeated rows arrive in any order.
+Layout under the table folder:
+
+* ``v=<n>,upto=<b>`` - a complete compacted version; ``b`` is the last delta batch folded
+  into it (-1 when none);
+* ``delta/batch=<id>`` - the latest row per key of one micro-batch.
+
+A micro-batch writes only its own delta, so its cost follows the batch, not the table. A
+compaction folds the deltas into a new version. Readers take the newest committed version
+(Spark's job commit marks a folder with ``_SUCCESS``) and the committed deltas after it,
+and keep per key the row with the greatest ``(timestamp, offset, partition)``. That choice
+is a maximum, so folding a delta twice, replaying a batch or reading a delta that a
+compaction already folded all give the same table, and late or repeated rows may arrive in
+any order.
 """
 
 from __future__ import annotations
@@ -15,22 +23,92 @@ from fleetpulse.operators.status import ORDER_COLUMNS, latest_per_key
 from fleetpulse.sources.topic import exists, list_dirs
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Versions of the table whose write committed, in increasing order."""
-    versions = []
+    """Numbers of the committed compacted versions, in increasing order."""
+    return [v for v, _ in _versions(spark, path)]
+
+
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    found = []
     for name in list_dirs(spark, path):
-        if name.startswith("v=") and name[2:].isdigit():
-            if exists(spark, f"{path}/{name}/_SUCCESS"):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+        if not name.startswith("v="):
+            continue
+        number, _, upto = name[2:].partition(",upto=")
+        if number.isdigit() and _committed(spark, f"{path}/{name}"):
+            found.append((int(number), int(upto) if upto else -1))
+    return sorted(found)
+
+
+def _deltas(spark: SparkSession, path: str) -> list[int]:
+    found = []
+    for name in list_dirs(spark, f"{path}/delta"):
+        if name.startswith("batch=") and name[6:].isdigit():
+            if _committed(spark, f"{path}/delta/{name}"):
+                found.append(int(name[6:]))
+    return sorted(found)
+
+
+def _version_folder(path: str, number: int, upto: int) -> str:
+    return f"{path}/v={number},upto={upto}"
+
+
+def read_state(spark: SparkSession, path: str, keys: list[str] | None = None) -> DataFrame | None:
+    """The current table, or None before anything was written.
+
+    ``keys`` is needed when deltas newer than the last compaction exist; they are merged
+    into the version at read time.
+    """
+    versions = _versions(spark, path)
+    base = None
+    upto = -1
+    if versions:
+        number, upto = versions[-1]
+        base = spark.read.parquet(_version_folder(path, number, upto))
+    pending = [b for b in _deltas(spark, path) if b > upto]
+    if not pending:
+        return base
+    if keys is None:
+        raise ValueError("keys are needed to merge the deltas of this table")
+    parts = [spark.read.parquet(f"{path}/delta/batch={b}") for b in pending]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    if base is not None:
+        rows = base.unionByName(rows)
+    values = [c for c in rows.columns if c not in (*keys, *ORDER_COLUMNS)]
+    return latest_per_key(rows, keys, values).select(*rows.columns)
+
+
+def append_delta(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    values: list[str],
+    batch_id: int,
+) -> None:
+    """Record one micro-batch: its latest row per key, written under its batch id, so a
+    replayed batch overwrites its own delta."""
+    columns = [*keys, *ORDER_COLUMNS, *values]
+    latest = latest_per_key(updates.select(*columns), keys, values).select(*columns)
+    latest.write.mode("overwrite").parquet(f"{path}/delta/batch={batch_id}")
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current version of the table, or None before the first merge."""
-    versions = committed_versions(spark, path)
-    if not versions:
+def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Fold all committed deltas into a new version; returns its number (None if empty)."""
+    state = read_state(spark, path, keys)
+    if state is None:
         return None
-    return spark.read.parquet(f"{path}/v={versions[-1]}")
+    versions = _versions(spark, path)
+    deltas = _deltas(spark, path)
+    upto = max([deltas[-1] if deltas else -1, versions[-1][1] if versions else -1])
+    number = (versions[-1][0] + 1) if versions else 1
+    state.write.mode("overwrite").parquet(_version_folder(path, number, upto))
+    return number
 
 
 def merge_latest(
@@ -39,23 +117,21 @@ def merge_latest(
     path: str,
     keys: list[str],
     values: list[str],
-    partitions: int | None = None,
 ) -> int:
-    """Upsert ``updates`` into the table at ``path``; returns the new version number.
+    """Upsert ``updates`` into the table as a new complete version; returns its number.
 
     A stored row is replaced only by a row of the same key with a later timestamp, or an
-    equal timestamp and higher offset, then higher partition. The table is clustered by
-    key hash, so each merge is one shuffle of the table plus the batch.
+    equal timestamp and higher offset, then higher partition.
     """
     columns = [*keys, *ORDER_COLUMNS, *values]
     rows = updates.select(*columns)
-    current = read_state(spark, path)
+    current = read_state(spark, path, keys)
     if current is not None:
         rows = current.select(*columns).unionByName(rows)
     merged = latest_per_key(rows, keys, values).select(*columns)
-    if partitions:
-        merged = merged.repartition(partitions, *keys)
-    versions = committed_versions(spark, path)
-    version = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{path}/v={version}")
-    return version
+    versions = _versions(spark, path)
+    deltas = _deltas(spark, path)
+    upto = max([deltas[-1] if deltas else -1, versions[-1][1] if versions else -1])
+    number = (versions[-1][0] + 1) if versions else 1
+    merged.write.mode("overwrite").parquet(_version_folder(path, number, upto))
+    return number

@@ -1,0 +1,83 @@
+"""The upserted latest-status table on small hand-built batches: late rows, repeated rows,
+ties broken by offset then partition, replayed batches."""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from fleetpulse.session import checkpoint_root
+from fleetpulse.streaming.state_table import committed_versions, merge_latest, read_state
+
+SCHEMA = "id string, timestamp timestamp, offset long, partition int, model string, engineHealth float"
+T0 = dt.datetime(2026, 5, 4, 12, 0, 0)
+
+
+def _batch(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def _state(spark, path):
+    return {r["id"]: (r["timestamp"], r["offset"], r["partition"], r["model"]) for r in read_state(spark, path).collect()}
+
+
+def test_merge_keeps_latest_and_ignores_late_and_repeated_rows(spark):
+    path = f"{checkpoint_root(spark)}/state-{uuid.uuid4().hex}"
+    later = T0 + dt.timedelta(minutes=5)
+    first = [
+        ("a", T0, 10, 0, "old", 90.0),
+        ("b", T0, 11, 0, "b0", 80.0),
+        ("c", T0, 12, 1, "c-low-offset", 70.0),
+    ]
+    second = [
+        ("a", later, 20, 0, "new", 85.0),
+        ("a", T0 - dt.timedelta(days=1), 21, 0, "late", 99.0),  # late: older time, higher offset
+        ("c", T0, 13, 0, "c-high-offset", float("nan")),  # same time, higher offset wins
+        ("d", T0, 30, 2, None, None),  # fields may be null
+    ]
+    merge_latest(spark, _batch(spark, first), path, ["id"], ["model", "engineHealth"])
+    merge_latest(spark, _batch(spark, second), path, ["id"], ["model", "engineHealth"])
+    state = _state(spark, path)
+    assert state["a"][3] == "new"
+    assert state["b"][3] == "b0"
+    assert state["c"][3] == "c-high-offset"
+    assert state["d"][3] is None
+    # Replaying a batch changes nothing.
+    merge_latest(spark, _batch(spark, second), path, ["id"], ["model", "engineHealth"])
+    assert _state(spark, path) == state
+    assert committed_versions(spark, path) == [1, 2, 3]
+
+
+def test_tie_on_time_and_offset_goes_to_higher_partition(spark):
+    path = f"{checkpoint_root(spark)}/state-{uuid.uuid4().hex}"
+    rows = [("a", T0, 5, 1, "p1", 1.0), ("a", T0, 5, 3, "p3", 1.0), ("a", T0, 5, 2, "p2", 1.0)]
+    merge_latest(spark, _batch(spark, rows), path, ["id"], ["model", "engineHealth"])
+    assert _state(spark, path)["a"][3] == "p3"
+
+
+def test_deltas_and_compaction_give_the_same_table(spark):
+    from fleetpulse.streaming.state_table import append_delta, compact
+
+    path = f"{checkpoint_root(spark)}/state-{uuid.uuid4().hex}"
+    merged_path = f"{checkpoint_root(spark)}/state-{uuid.uuid4().hex}"
+    later = T0 + dt.timedelta(minutes=5)
+    batches = [
+        [("a", T0, 10, 0, "old", 90.0), ("b", T0, 11, 0, "b0", 80.0)],
+        [("a", later, 20, 0, "new", 85.0), ("a", T0 - dt.timedelta(days=1), 21, 0, "late", 99.0)],
+        [("b", T0, 11, 0, "b0", 80.0), ("c", later, 3, 1, "c", None)],
+    ]
+    for i, rows in enumerate(batches):
+        append_delta(spark, _batch(spark, rows), path, ["id"], ["model", "engineHealth"], i)
+        merge_latest(spark, _batch(spark, rows), merged_path, ["id"], ["model", "engineHealth"])
+        if i == 1:
+            compact(spark, path, ["id"])
+    # A replayed batch overwrites its own delta.
+    append_delta(spark, _batch(spark, batches[1]), path, ["id"], ["model", "engineHealth"], 1)
+
+    def state(p):
+        return {r["id"]: (r["timestamp"], r["model"]) for r in read_state(spark, p, ["id"]).collect()}
+
+    assert state(path) == state(merged_path)
+    compact(spark, path, ["id"])
+    assert state(path) == state(merged_path)
+    assert state(path)["a"] == (later, "new")
