@@ -9,7 +9,8 @@ Layout under the table folder:
 A micro-batch writes only its own delta, so its cost follows the batch, not the table. A
 compaction folds the deltas into a new version. Readers take the newest committed version
 (Spark's job commit marks a folder with ``_SUCCESS``) and the committed deltas after it,
-and keep per key the row with the greatest ``(timestamp, offset, partition)``. That choice
+and keep per key the row greatest in an ordering: ``(timestamp, offset, partition)`` for
+records, or the batch id for the running totals of an update-mode aggregate. That choice
 is a maximum, so folding a delta twice, replaying a batch or reading a delta that a
 compaction already folded all give the same table, and late or repeated rows may arrive in
 any order.
@@ -56,19 +57,28 @@ def _version_folder(path: str, number: int, upto: int) -> str:
     return f"{path}/v={number},upto={upto}"
 
 
-def read_state(spark: SparkSession, path: str, keys: list[str] | None = None) -> DataFrame | None:
+def read_state(
+    spark: SparkSession,
+    path: str,
+    keys: list[str] | None = None,
+    order: list[str] = ORDER_COLUMNS,
+    versions: list[tuple[int, int]] | None = None,
+    deltas: list[int] | None = None,
+) -> DataFrame | None:
     """The current table, or None before anything was written.
 
     ``keys`` is needed when deltas newer than the last compaction exist; they are merged
-    into the version at read time.
+    into the version at read time, keeping per key the row greatest in ``order``.
+    ``versions`` and ``deltas`` are listings already taken, if any.
     """
-    versions = _versions(spark, path)
+    versions = _versions(spark, path) if versions is None else versions
+    deltas = _deltas(spark, path) if deltas is None else deltas
     base = None
     upto = -1
     if versions:
         number, upto = versions[-1]
         base = spark.read.parquet(_version_folder(path, number, upto))
-    pending = [b for b in _deltas(spark, path) if b > upto]
+    pending = [b for b in deltas if b > upto]
     if not pending:
         return base
     if keys is None:
@@ -79,8 +89,8 @@ def read_state(spark: SparkSession, path: str, keys: list[str] | None = None) ->
         rows = rows.unionByName(part)
     if base is not None:
         rows = base.unionByName(rows)
-    values = [c for c in rows.columns if c not in (*keys, *ORDER_COLUMNS)]
-    return latest_per_key(rows, keys, values).select(*rows.columns)
+    values = [c for c in rows.columns if c not in (*keys, *order)]
+    return latest_per_key(rows, keys, values, order).select(*rows.columns)
 
 
 def append_delta(
@@ -90,22 +100,25 @@ def append_delta(
     keys: list[str],
     values: list[str],
     batch_id: int,
+    order: list[str] = ORDER_COLUMNS,
 ) -> None:
     """Record one micro-batch: its latest row per key, written under its batch id, so a
     replayed batch overwrites its own delta."""
-    columns = [*keys, *ORDER_COLUMNS, *values]
-    latest = latest_per_key(updates.select(*columns), keys, values).select(*columns)
+    columns = [*keys, *order, *values]
+    latest = latest_per_key(updates.select(*columns), keys, values, order).select(*columns)
     latest.write.mode("overwrite").parquet(f"{path}/delta/batch={batch_id}")
 
 
-def compact(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+def compact(
+    spark: SparkSession, path: str, keys: list[str], order: list[str] = ORDER_COLUMNS
+) -> int | None:
     """Fold all committed deltas into a new version; returns its number (None if empty)."""
-    state = read_state(spark, path, keys)
-    if state is None:
-        return None
     versions = _versions(spark, path)
     deltas = _deltas(spark, path)
     upto = max([deltas[-1] if deltas else -1, versions[-1][1] if versions else -1])
+    state = read_state(spark, path, keys, order, versions, deltas)
+    if state is None:
+        return None
     number = (versions[-1][0] + 1) if versions else 1
     state.write.mode("overwrite").parquet(_version_folder(path, number, upto))
     return number
