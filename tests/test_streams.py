@@ -83,3 +83,20 @@ def test_live_model_mix_equals_count_by_model(spark, sf01):
     a = _bag(streams.live_model_mix_stream(spark, sf01).select("model", "records", "vehicles").collect())
     b = _bag(reports.count_by_model(spark, sf01).collect())
     assert a == b
+
+
+def test_extract_stream_equals_batch_and_counts_drops(spark, sf01):
+    import json
+
+    from fleetpulse.streaming.jobs import extract_stream
+
+    work = f"{checkpoint_root(spark)}/extract-{uuid.uuid4().hex}"
+    q = extract_stream(spark, f"{sf01}/car_feed.parquet", f"{work}/sink", f"{work}/cp")
+    q.awaitTermination()
+    got = spark.read.parquet(f"{work}/sink")
+    batch = jobs.global_extract_job(spark, sf01)
+    assert _bag(got.select(*batch.columns).collect()) == _bag(batch.collect())
+    (row,) = got.limit(1).collect()
+    assert list(json.loads(row["value"]))[-1] == "id"
+    metrics = [p["observedMetrics"]["extract_drops"] for p in q.recentProgress if p.get("observedMetrics")]
+    assert sum(m["records"] for m in metrics) == jobs.read_telemetry_topic(spark, sf01).count()
