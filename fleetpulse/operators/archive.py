@@ -112,8 +112,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def member(name: str):
         return F.when(fits, typed[name]).otherwise(F.when(one_object, loose[name]))
 
-    payload_text = member("value")
-    value_is_object = payload_text.startswith("{") & member_is_structured(text, "value", payload_text)
+    reprinted = member("value")
+    value_is_object = reprinted.startswith("{") & member_is_structured(text, "value", reprinted)
+    # Lines store the payload as their last member. Its text as stored is kept when the
+    # line has that shape, because re-printing it through the JSON writer would quote
+    # non-numeric literals such as NaN.
+    stored = F.regexp_extract(text, r'"value"\s*:\s*(\{.*\})\s*\}\s*$', 1)
+    stored_parse = F.from_json(
+        stored, "struct<`_malformed`: string>", {"columnNameOfCorruptRecord": "_malformed"}
+    )
+    stored_ok = (stored != "") & stored_parse.isNotNull() & stored_parse["_malformed"].isNull()
+    payload_text = F.when(value_is_object & stored_ok, stored).otherwise(reprinted)
     status = (
         F.when(trimmed == "", F.lit("empty"))
         .when(~one_object, F.lit("broken"))
