@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.coerce import greater, less
-from fleetpulse.operators.decode import all_valid
+from fleetpulse.operators.decode import require_fields
 from fleetpulse.schema import (
     AGGRESSIVE_TEXT,
     AIR_TEXT,
@@ -54,12 +54,15 @@ ALERT_RULES = {
 }
 
 
-def with_driver_alerts(decoded: DataFrame, keep_empty: bool = True) -> DataFrame:
+def with_driver_alerts(
+    decoded: DataFrame, keep_empty: bool = True, on_invalid: str = "drop"
+) -> DataFrame:
     """Keep records valid for the alert branch and add the four warning columns.
 
-    With ``keep_empty=False`` only records where at least one warning fired remain.
+    With ``keep_empty=False`` only records where at least one warning fired remain;
+    ``on_invalid`` is as in :func:`require_fields`.
     """
-    out = decoded.where(all_valid(ALERT_INPUTS)).withColumns(
+    out = require_fields(decoded, ALERT_INPUTS, on_invalid).withColumns(
         {name: F.when(rule(), F.lit(text)) for name, (rule, text) in ALERT_RULES.items()}
     )
     if not keep_empty:

@@ -122,6 +122,29 @@ def all_valid(columns: list[str]) -> Column:
     return cond
 
 
+def require_fields(df: DataFrame, fields: list[str], on_invalid: str = "drop") -> DataFrame:
+    """Keep the records whose listed fields are all present and coercible.
+
+    ``on_invalid="drop"`` leaves the others out (they can still feed other branches);
+    ``"fail"`` stops the job at the first such record instead, naming its position.
+    Fields are checked before any rule runs, because ``true OR NULL`` would otherwise fire
+    on an incomplete record.
+    """
+    valid = all_valid(fields)
+    if on_invalid == "drop":
+        return df.where(valid)
+    if on_invalid != "fail":
+        raise ValueError("on_invalid must be 'drop' or 'fail'")
+    position = F.concat_ws(
+        " ",
+        F.lit("record lacks a required field among " + ", ".join(fields) + ": partition"),
+        F.col("partition").cast("string"),
+        F.lit("offset"),
+        F.col("offset").cast("string"),
+    )
+    return df.where(F.when(valid, F.lit(True)).otherwise(F.raise_error(position)))
+
+
 def quarantine(wire: DataFrame) -> DataFrame:
     """Records that do not decode, with the reason, key and value bytes kept unchanged."""
     return (

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.operators.decode import all_valid
+from fleetpulse.operators.decode import require_fields
 from fleetpulse.schema import EXTRACT_FIELDS, HEALTH_FIELDS
 
 
@@ -27,10 +27,13 @@ def extract_inputs(region: str) -> list[str]:
     return [*metrics, "geoChip", *HEALTH_FIELDS, "model", "fuel", "lat", "lon", "id"]
 
 
-def with_extract(decoded: DataFrame, region: str = "eu") -> DataFrame:
-    """Keep records valid for the extract of ``region`` with the 14 fields under wire names."""
+def with_extract(decoded: DataFrame, region: str = "eu", on_invalid: str = "drop") -> DataFrame:
+    """Keep records valid for the extract of ``region`` with the 14 fields under wire names.
+
+    ``on_invalid`` is as in :func:`fleetpulse.operators.decode.require_fields`.
+    """
     inputs = extract_inputs(region)
-    out = decoded.where(all_valid(inputs))
+    out = require_fields(decoded, inputs, on_invalid)
     if region != "eu":
         out = out.withColumns(
             {"consumptionKm": F.col("consumptionMile"), "co2Km": F.col("co2Mile")}

@@ -158,3 +158,18 @@ def test_times_stay_utc_in_any_session_zone(spark):
     assert row["bucket"] == "1970-01-01--00"
     assert row["day"] == "1970-01-01"
     assert row["hour_ms"] == 0
+
+
+def test_missing_input_drops_or_fails(spark):
+    from fleetpulse.operators.decode import require_fields
+    from fleetpulse.schema import ALERT_INPUTS
+
+    payload = {k: v for k, v in QUIET.items() if k != "oxygenLevel"}
+    wire = spark.createDataFrame([(None, json.dumps(payload).encode(), "car", 3, 42, None, 0)], WIRE_SCHEMA)
+    rows = decoded(wire)
+    assert with_driver_alerts(rows).count() == 0
+    assert with_recommendations(rows).count() == 1
+    with pytest.raises(Exception, match="partition 3 offset 42"):
+        require_fields(rows, ALERT_INPUTS, on_invalid="fail").collect()
+    with pytest.raises(ValueError):
+        require_fields(rows, ALERT_INPUTS, on_invalid="ignore")
