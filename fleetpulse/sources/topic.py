@@ -53,24 +53,29 @@ def read_topic(
     source: str,
     stream: bool = False,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Wire records of a topic, unchanged: key, value, topic, partition, offset, timestamp,
     timestampType.
 
     ``source`` is a Parquet table (file or directory) or ``kafka://servers/topic``. As a
     stream it starts from the earliest record on a first run and from the checkpoint after.
+    ``max_files_per_trigger`` and ``max_offsets_per_trigger`` bound the size of one
+    micro-batch for file and Kafka sources, so a backlog is worked off in batches that fit
+    the cluster instead of in one batch.
     """
     if source.startswith(KAFKA_PREFIX):
         servers, topic = _kafka_parts(source)
         reader = spark.readStream if stream else spark.read
-        df = (
+        reader = (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
-            .load()
         )
-        return df.select(*WIRE_COLUMNS)
+        if stream and max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load().select(*WIRE_COLUMNS)
     if not stream:
         return balance(spark.read.schema(WIRE_SCHEMA).parquet(source).select(*WIRE_COLUMNS))
     return _stream_parquet(spark, source, WIRE_SCHEMA, max_files_per_trigger).select(*WIRE_COLUMNS)

@@ -100,3 +100,22 @@ def test_extract_stream_equals_batch_and_counts_drops(spark, sf01):
     assert list(json.loads(row["value"]))[-1] == "id"
     metrics = [p["observedMetrics"]["extract_drops"] for p in q.recentProgress if p.get("observedMetrics")]
     assert sum(m["records"] for m in metrics) == jobs.read_telemetry_topic(spark, sf01).count()
+
+
+def test_dedup_stream_equals_batch(spark, sf01):
+    from fleetpulse.streaming.jobs import dedup_stream
+
+    work = f"{checkpoint_root(spark)}/dedup-{uuid.uuid4().hex}"
+    q = (
+        dedup_stream(spark, f"{sf01}/car_feed.parquet")
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{work}/cp")
+        .trigger(availableNow=True)
+        .start(f"{work}/out")
+    )
+    q.awaitTermination()
+    streamed = spark.read.parquet(f"{work}/out")
+    batch = streams.dedup_wire_records(spark, sf01)
+    keys = ["topic", "partition", "offset"]
+    assert streamed.count() == batch.count() == batch.select(*keys).distinct().count()
+    assert _bag(streamed.select(*keys).collect()) == _bag(batch.select(*keys).collect())
