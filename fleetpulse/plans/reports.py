@@ -416,6 +416,52 @@ def driving_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions(rows, gap_seconds=1800)
 
 
+def session_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driving session: its span, records, records with a position, and the distance
+    travelled as the sum of great-circle legs between consecutive positions.
+
+    Sessions are those of :func:`driving_sessions`. A leg joins two consecutive records
+    of the same session that both carry a finite position; records without one are
+    skipped when measuring.
+    """
+    from fleetpulse.functions.geo import haversine_km
+    from fleetpulse.operators.sequences import assign_sessions
+
+    rows = _distinct_records(_decodes(spark, tables_dir, ["id", "lat", "lon"])).select(
+        "id", "timestamp", "partition", "offset", "lat", "lon"
+    )
+    assigned = assign_sessions(rows, gap_seconds=1800)
+    placed = finite(F.col("lat")) & finite(F.col("lon"))
+    position = F.struct(
+        "session_start",
+        F.col("lat").cast("double").alias("lat"),
+        F.col("lon").cast("double").alias("lon"),
+    )
+    positioned = assigned.where(placed).withColumn("_pos", position)
+    paired = changes(positioned, "_pos", ["timestamp", "partition", "offset"])
+    same_session = F.col("previous.session_start") == F.col("session_start")
+    leg = F.when(
+        same_session,
+        haversine_km(
+            F.col("previous.lat"), F.col("previous.lon"), F.col("_pos.lat"), F.col("_pos.lon")
+        ),
+    )
+    distance = paired.groupBy("id", "session_start").agg(F.sum(leg).alias("_km"))
+    summary = assigned.groupBy("id", "session_start").agg(
+        F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(placed).alias("positions"),
+    )
+    return summary.join(distance, ["id", "session_start"], "left").select(
+        "id",
+        "session_start",
+        "session_end",
+        "records",
+        "positions",
+        F.coalesce(F.col("_km"), F.lit(0.0)).alias("distance_km"),
+    )
+
+
 def data_quality_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: records each branch had to drop for missing or unusable fields."""
     rows = _decodes(spark, tables_dir, None)
