@@ -103,6 +103,19 @@ def alert_rate_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def warning_rate_trend_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of records raising each driver warning per model, to watch whether the
+    rules drift for a model over time. Weeks start on Monday, in UTC."""
+    wire = car_feed(spark, tables_dir)
+    rows = with_driver_alerts(decoded(wire, ["id", "model", *ALERT_INPUTS]))
+    day = utc_day(F.col("timestamp"))
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    return rows.groupBy("model", monday.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        *[(_count_set(c) / F.count(F.lit(1))).alias(f"{n}_rate") for n, c in WARNING_COUNTS.items()],
+    )
+
+
 def alert_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with each driver warning per one-degree map cell."""
     wire = car_feed(spark, tables_dir)

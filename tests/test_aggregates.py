@@ -472,3 +472,15 @@ def test_regional_reports(spark, case):
     got = {r["region"]: (r["x"], r["y"]) for r in charts.regional_fuel_mix_chart(spark, tables).collect()}
     want = {reg: (sorted(m), [len(m[k]) for k in sorted(m)]) for reg, m in fuels.items()}
     assert got == want
+
+
+def test_warning_rate_trend_by_model(spark, case):
+    tables, recs = case
+    groups = collections.defaultdict(list)
+    for _, f, t, a in recs.alerts():
+        monday = t.date() - dt.timedelta(days=t.weekday())
+        groups[(f["model"], monday)].append(a)
+    names = ["druggedWarning", "sleepyWarning", "aggressiveWarning", "airWarning"]
+    want = {k: (len(v), *[sum(a[n] for a in v) / len(v) for n in names]) for k, v in groups.items()}
+    got = {(r[0], r[1]): tuple(r[2:]) for r in reports.warning_rate_trend_by_model(spark, tables).collect()}
+    assert {k: tuple(map(_num, v)) for k, v in got.items()} == {k: tuple(map(_num, v)) for k, v in want.items()}
