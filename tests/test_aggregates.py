@@ -484,3 +484,28 @@ def test_warning_rate_trend_by_model(spark, case):
     want = {k: (len(v), *[sum(a[n] for a in v) / len(v) for n in names]) for k, v in groups.items()}
     got = {(r[0], r[1]): tuple(r[2:]) for r in reports.warning_rate_trend_by_model(spark, tables).collect()}
     assert {k: tuple(map(_num, v)) for k, v in got.items()} == {k: tuple(map(_num, v)) for k, v in want.items()}
+
+
+def test_health_quantiles_within_rank_bound(spark, case):
+    tables, recs = case
+    groups = collections.defaultdict(lambda: {"engineHealth": [], "batteryHealth": []})
+    for _, f, _ in recs.extract():
+        for h in ("engineHealth", "batteryHealth"):
+            if _finite(f[h]):
+                groups[f["model"]][h].append(f[h])
+    rows = {r["model"]: r for r in reports.approx_health_quantiles_by_model(spark, tables).collect()}
+    assert rows.keys() == groups.keys()
+    for m, values in groups.items():
+        assert rows[m]["values"] == len(values["engineHealth"])
+        for h, prefix in (("engineHealth", "engine"), ("batteryHealth", "battery")):
+            vals = sorted(values[h])
+            n = len(vals)
+            for q in (10, 50):
+                got = rows[m][f"{prefix}_p{q}"]
+                if n == 0:
+                    assert got is None
+                    continue
+                ranks = [i for i, v in enumerate(vals) if v == got]
+                assert ranks, (m, h, q)
+                target = q / 100 * n
+                assert min(abs(i - target) for i in ranks) <= max(0.01 * n, 1), (m, h, q)
