@@ -509,3 +509,36 @@ def test_health_quantiles_within_rank_bound(spark, case):
                 assert ranks, (m, h, q)
                 target = q / 100 * n
                 assert min(abs(i - target) for i in ranks) <= max(0.01 * n, 1), (m, h, q)
+
+
+def test_health_anomaly_scores(spark, case):
+    tables, recs = case
+    latest = {}
+    for r, f, t in recs.extract():
+        k = (t, r["offset"], r["partition"])
+        if f["id"] not in latest or k > latest[f["id"]][0]:
+            latest[f["id"]] = (k, f)
+    by_model = collections.defaultdict(list)
+    for _, f in latest.values():
+        by_model[f["model"]].append(f)
+    stats = {}
+    for m, fs in by_model.items():
+        for h in model.HEALTH:
+            vals = [f[h] for f in fs if _finite(f[h])]
+            mean = _mean(vals)
+            sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / len(vals)) if vals else None
+            stats[(m, h)] = (mean, sd)
+    rows = {r["id"]: r for r in reports.health_anomaly_scores(spark, tables).collect()}
+    assert rows.keys() == latest.keys()
+    for vid, (_, f) in latest.items():
+        zs = []
+        for h in model.HEALTH:
+            mean, sd = stats[(f["model"], h)]
+            z = (f[h] - mean) / sd if _finite(f[h]) and sd else None
+            got = rows[vid][f"z_{h}"]
+            assert (got is None and z is None) or math.isclose(got, z, rel_tol=1e-6, abs_tol=1e-9)
+            if z is not None:
+                zs.append(z)
+        score = math.sqrt(sum(z * z for z in zs) / len(zs)) if zs else None
+        got = rows[vid]["anomaly_score"]
+        assert (got is None and score is None) or math.isclose(got, score, rel_tol=1e-6, abs_tol=1e-9)
