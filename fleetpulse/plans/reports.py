@@ -8,12 +8,21 @@ partial row per task, not a hot partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.coerce import finite
+from fleetpulse.functions.geo import haversine_km
 from fleetpulse.functions.timefmt import chart_time_label, utc_day, utc_hour
-from fleetpulse.operators.alerts import any_set, with_driver_alerts
+from fleetpulse.operators.alerts import (
+    ALERT_RULES,
+    aggressive,
+    any_set,
+    impaired,
+    poor_air,
+    sleepy,
+    with_driver_alerts,
+)
 from fleetpulse.operators.analytics import (
     approx_distinct,
     approx_quantiles,
@@ -24,6 +33,7 @@ from fleetpulse.operators.analytics import (
     score,
     top_counts,
 )
+from fleetpulse.operators.charts import time_series
 from fleetpulse.operators.decode import (
     STATUS_NO_ID,
     STATUS_NOT_OBJECT,
@@ -39,8 +49,15 @@ from fleetpulse.operators.recommendations import (
     low_range,
     odd_cabin_temperature,
     parts_fault,
+    with_recommendations,
+)
+from fleetpulse.operators.sequences import (
+    assign_sessions,
+    changes,
+    prior_maximum,
+    sessions,
+    trailing_counts,
 )
-from fleetpulse.operators.sequences import changes, prior_maximum, sessions, trailing_counts
 from fleetpulse.operators.status import latest_per_key
 from fleetpulse.plans.jobs import alert_rows, car_feed, extract_rows, recommendation_rows
 from fleetpulse.schema import (
@@ -131,8 +148,6 @@ def alert_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alerts_per_hour_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line chart of records with at least one driver warning per hour."""
-    from fleetpulse.operators.charts import time_series
-
     rows = alert_rows(car_feed(spark, tables_dir))
     return time_series(
         rows,
@@ -192,8 +207,6 @@ def recommendation_counts_by_vehicle(spark: SparkSession, tables_dir: str) -> Da
 
 def parts_warning_share_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of records with a workshop recommendation per model and fuel."""
-    from fleetpulse.operators.recommendations import with_recommendations
-
     wire = car_feed(spark, tables_dir)
     rows = with_recommendations(decoded(wire, ["id", "model", "fuel", *RECOMMENDATION_INPUTS]))
     return rows.groupBy("model", "fuel").agg(
@@ -214,8 +227,6 @@ def latest_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each driver and vehicle rule fires, and over how many valid records."""
-    from fleetpulse.operators.alerts import aggressive, impaired, poor_air, sleepy
-
     parsed = parse_telemetry(
         car_feed(spark, tables_dir), ["id", *ALERT_INPUTS, *RECOMMENDATION_INPUTS]
     ).where(F.col("status") == STATUS_OK)
@@ -300,8 +311,6 @@ def weakest_vehicles_topk(spark: SparkSession, tables_dir: str, k: int = 20) ->
         F.col("weakest").isNotNull()
     )
     top = ranked.orderBy("weakest", "id").limit(k)
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy("weakest", "id")).alias("rank"),
         "id",
@@ -437,9 +446,6 @@ def session_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the same session that both carry a finite position; records without one are
     skipped when measuring.
     """
-    from fleetpulse.functions.geo import haversine_km
-    from fleetpulse.operators.sequences import assign_sessions
-
     rows = _distinct_records(_decodes(spark, tables_dir, ["id", "lat", "lon"])).select(
         "id", "timestamp", "partition", "offset", "lat", "lon"
     )
@@ -543,8 +549,6 @@ def hourly_fleet_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour: rows, decoded rows, active vehicles, rows with a warning and rows with a
     recommendation."""
     parsed = parse_telemetry(car_feed(spark, tables_dir), ["id", *ALERT_INPUTS, *RECOMMENDATION_INPUTS])
-    from fleetpulse.operators.alerts import ALERT_RULES
-
     ok = F.col("status") == STATUS_OK
     any_alert = F.lit(False)
     for rule, _ in ALERT_RULES.values():
