@@ -97,7 +97,10 @@ def compact_archive(spark: SparkSession, source: str, target_root: str) -> str:
     lines = lake.rebucket_by_record_time(read_archive(spark, source))
     versions = committed_versions(spark, target_root)
     folder = f"{target_root}/v={(versions[-1] + 1) if versions else 1}"
-    lines.repartition("bucket").write.mode("overwrite").partitionBy("bucket").text(folder)
+    # Range partitioning on (bucket, line hash) keeps small buckets together in one task
+    # and splits a bucket that holds much of the archive across several.
+    clustered = lines.repartitionByRange("bucket", F.xxhash64("value"))
+    clustered.write.mode("overwrite").partitionBy("bucket").text(folder)
     return folder
 
 
