@@ -116,12 +116,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     value_is_object = reprinted.startswith("{") & member_is_structured(text, "value", reprinted)
     # Lines store the payload as their last member. Its text as stored is kept when the
     # line has that shape, because re-printing it through the JSON writer would quote
-    # non-numeric literals such as NaN.
-    stored = F.regexp_extract(text, r'"value"\s*:\s*(\{.*\})\s*\}\s*$', 1)
-    stored_parse = F.from_json(
-        stored, "struct<`_malformed`: string>", {"columnNameOfCorruptRecord": "_malformed"}
-    )
-    stored_ok = (stored != "") & stored_parse.isNotNull() & stored_parse["_malformed"].isNull()
+    # non-numeric literals such as NaN. No brace may come before the member name, so the
+    # match is the line's own top-level member. The match could run past the payload
+    # object only across a closing brace followed by a comma; only for such text is the
+    # line parsed again to confirm that ``value`` is its last member.
+    stored = F.regexp_extract(text, r'^\s*\{[^{]*"value"\s*:\s*(\{.*\})\s*\}\s*$', 1)
+    last_member = F.element_at(F.map_keys(F.from_json(text, "map<string, string>")), -1)
+    stored_ok = (stored != "") & F.when(
+        stored.rlike(r"\}\s*,"), F.coalesce(last_member == "value", F.lit(False))
+    ).otherwise(F.lit(True))
     payload_text = F.when(value_is_object & stored_ok, stored).otherwise(reprinted)
     status = (
         F.when(trimmed == "", F.lit("empty"))
