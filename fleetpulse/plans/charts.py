@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.timefmt import utc_hour
 from fleetpulse.operators.charts import (
     analysis_message,
+    encode_analysis_message,
     scalar_chart,
     series_chart,
     time_series,
@@ -15,6 +16,7 @@ from fleetpulse.operators.charts import (
 from fleetpulse.operators.decode import decoded
 from fleetpulse.plans.jobs import car_feed, extract_rows
 from fleetpulse.plans.regional import regional_extract_decode
+from fleetpulse.sources.topic import write_messages
 
 
 def _eu_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +124,14 @@ def regional_fuel_mix_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series_chart(
         points, "fuel", "vehicles", "Vehicles by fuel", "fuel", "vehicles", group=["region"]
     ).select("region", "x", "y", "type", "layout")
+
+
+def publish_model_mix(spark: SparkSession, tables_dir: str, sink: str) -> None:
+    """Publish the eu and per-region model-count messages to the region-analysis topic.
+
+    ``sink`` is a Kafka address (``kafka://servers``) or a folder of topic partitions.
+    """
+    messages = model_mix_message(spark, tables_dir).unionByName(
+        regional_model_mix_messages(spark, tables_dir)
+    )
+    write_messages(encode_analysis_message(messages), sink)

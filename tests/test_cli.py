@@ -22,3 +22,20 @@ def test_every_registered_report_is_reachable_from_the_command_line():
     names = job_names()
     for name in ["driver_alerts_job", "latest_vehicle_status", "session_trip_summary", "fleet_stream_job"]:
         assert name in names
+
+
+def test_model_mix_messages_are_published_as_json(spark, sf01):
+    import json
+
+    from fleetpulse.plans.charts import publish_model_mix
+
+    sink = f"{checkpoint_root(spark)}/analysis-{uuid.uuid4().hex}"
+    publish_model_mix(spark, sf01, sink)
+    rows = spark.read.parquet(sink).collect()
+    keys = sorted(json.loads(r["key"])["region"] for r in rows)
+    assert keys == sorted(["eu", "eu", "na", "apac"])
+    for r in rows:
+        assert r["topic"] == "region-analysis"
+        value = json.loads(r["value"])
+        assert set(value) == {"results", "jsonGraph"}
+        assert len(value["jsonGraph"]["x"]) == len(value["jsonGraph"]["y"])
