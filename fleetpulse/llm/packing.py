@@ -9,7 +9,6 @@ which a segment tree over the possible amounts of room finds in logarithmic time
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -22,8 +21,6 @@ from pyspark.sql import functions as F
 
 #: How the rank files' vocabulary cuts text into pieces before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
 #: Tokens that a task gathers before it packs them, which bounds its memory.
 BLOCK_TOKENS = 8_000_000
 
@@ -33,31 +30,18 @@ SCHEMA = (
 )
 
 
-class WordIds(dict):
-    """Token ids, as little-endian bytes, of a word together with the space before it."""
+class Encoder:
+    """Token ids of whole texts, under the merge ranks of a vocabulary."""
 
     def __init__(self, ranks: bytes, kind: str):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        self.tokens = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
         self.kind = kind
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encoder.encode_ordinary(word), self.kind).tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """A single space between other characters always starts a new piece, so words are encoded apart."""
-        if not text:
-            return b""
-        words = LONE_SPACE.split(text) if SPACE_RUN.search(text) else text.split(" ")
-        return self[words[0]] + b"".join(map(self.__getitem__, [f" {x}" for x in words[1:]]))
-
-
-SPACE_RUN = re.compile(r"\s\s|^\s|\s$")
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+    def encode(self, text: str | None, end_id: int) -> np.ndarray:
+        ids = self.tokens.encode_ordinary(text or "")
+        ids.append(end_id)
+        return np.fromiter(ids, self.kind, len(ids))
 
 
 class Room:
@@ -133,7 +117,7 @@ def pack_tokens(docs: DataFrame, ranks_path: str, end_id: int, length: int = 204
             number += 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordIds(shared.value, kind), np.array([end_id], kind).tobytes()
+        encoder = Encoder(shared.value, kind)
         number, parts, gathered = TaskContext.get().partitionId() << 40, [], 0
         columns = ["sequence_id", "n_tokens", "doc_ids", "pieces", "cu_seqlens", "input_ids", "position_ids"]
         types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
@@ -150,7 +134,7 @@ def pack_tokens(docs: DataFrame, ranks_path: str, end_id: int, length: int = 204
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.frombuffer(words.encode(text.as_py()) + end, kind)
+                ids = encoder.encode(text.as_py(), end_id)
                 parts += [(doc, k, ids[i : i + length]) for k, i in enumerate(range(0, len(ids), length))]
                 gathered += len(ids)
                 if gathered >= BLOCK_TOKENS:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import chat, mixing, packing, token_counts
+from fleetpulse.llm import chat, mixing, packing, quality, token_counts, toxicity
+from fleetpulse.llm.labelled import held_out
 from fleetpulse.session import table
 
 
@@ -47,3 +48,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as packed training sequences of 2,048 token ids."""
     docs = spark.read.parquet(table(tables_dir, "documents"))
     return packing.pack_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"), end_id=50256)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fold."""
+    docs = spark.read.parquet(table(tables_dir, "documents"))
+    labels = spark.read.parquet(table(tables_dir, "labels")).where(~held_out("doc_id"))
+    scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels outside the held-out fold."""
+    docs = spark.read.parquet(table(tables_dir, "documents"))
+    labels = spark.read.parquet(table(tables_dir, "labels")).where(~held_out("doc_id"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
