@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import chat, mixing, packing, quality, token_counts, toxicity
+from fleetpulse.llm import chat, mixing, near_duplicates, packing, quality, token_counts, toxicity
 from fleetpulse.llm.labelled import held_out
 from fleetpulse.session import table
 
@@ -64,3 +64,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(table(tables_dir, "labels")).where(~held_out("doc_id"))
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their five-word shingles."""
+    return near_duplicates.group_near_duplicates(spark.read.parquet(table(tables_dir, "documents")))
