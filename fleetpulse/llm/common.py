@@ -24,11 +24,20 @@ def n_words(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def keep_ids(df: DataFrame, ids: DataFrame, column: str, most: int = 1_000_000) -> DataFrame:
-    """Rows of ``df`` whose ``column`` occurs in ``ids``, a frame of one column of distinct longs.
+def sized(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``df``, a stored frame of a few numbers per row, marked for broadcast if it has at most ``most`` rows.
 
-    Up to ``most`` ids (a few dozen MB) are broadcast, so that wide rows stay where they are;
-    more are joined by a shuffle.
+    That is a few dozen MB. Wide tables joined with it then stay where they are; a larger one
+    is joined by a shuffle.
     """
-    small = ids.limit(most + 1).count() <= most
-    return df.join(F.broadcast(ids) if small else ids, column, "left_semi")
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def keep_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` occurs in ``ids``, a stored frame of that column alone."""
+    return df.join(sized(ids), column, "left_semi")
+
+
+def drop_ids(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is null or doesn't occur in ``ids``, a frame of that column alone."""
+    return df.join(sized(cut(ids.distinct())), column, "left_anti").select(df.columns)

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import cut, n_words
+from fleetpulse.llm.common import cut, n_words, sized
 
 
 def uniform(*parts: Column | int) -> Column:
@@ -129,10 +129,10 @@ def mix_sources(
     document: they are sized together and give one row. A null source is a source of its own.
     """
     rows = docs.select(F.col(id_col).alias("key"), F.col(source_col).alias("source"), n_words(text_col).alias("size"))
-    sized = cut(rows.groupBy("key", "source").agg(F.sum("size").alias("size")))
-    targets = cut(source_targets(sized, weights, share, most)).withColumnRenamed("source", "of")
+    documents = cut(rows.groupBy("key", "source").agg(F.sum("size").alias("size")))
+    targets = cut(source_targets(documents, weights, share, most)).withColumnRenamed("source", "of")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    each = sized.join(F.broadcast(targets) if targets.count() <= 100_000 else targets, F.expr("source <=> of")).select(
+    each = documents.join(sized(targets), F.expr("source <=> of")).select(
         "source", "key", "size", "source_size", "target", F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("part")
     )
     open_ = (F.col("size") > 0) & (F.col("part") > 0)
@@ -140,3 +140,10 @@ def mix_sources(
     joined = each.alias("e").join(extra.alias("x"), F.col("e.key").eqNullSafe(F.col("x.key")) & F.col("e.source").eqNullSafe(F.col("x.source")), "left")
     copies = F.col("whole") + F.coalesce(F.col("extra").cast("long"), F.lit(0))
     return joined.select(F.col("e.key").alias(id_col), F.col("e.source").alias(source_col), "size", "source_size", "target", copies.alias("copies"))
+
+
+def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as ``mixed`` (see ``mix_sources``) takes it."""
+    times = cut(mixed.where("copies > 0").select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.sequence(F.lit(1), F.col("copies")).alias("_times")))
+    same = docs[id_col].eqNullSafe(F.col("_id")) & docs[source_col].eqNullSafe(F.col("_source"))
+    return docs.join(sized(times), same).withColumn("_time", F.explode("_times")).select(docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import chat, mixing, near_duplicates, packing, quality, token_counts, toxicity
+from fleetpulse.llm import chat, decontamination, html_text, mixing, near_duplicates, packing, quality, token_counts, top_k, toxicity
 from fleetpulse.llm.labelled import held_out
 from fleetpulse.session import table
 
@@ -69,3 +69,24 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their five-word shingles."""
     return near_duplicates.group_near_duplicates(spark.read.parquet(table(tables_dir, "documents")))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place where a document holds a benchmark item, with at most 5 % of it changed."""
+    return decontamination.find_benchmark_items(
+        spark.read.parquet(table(tables_dir, "documents")), spark.read.parquet(table(tables_dir, "benchmark"))
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding, in steps of 1/1024."""
+    sound = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    values = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = spark.read.parquet(table(tables_dir, "embeddings")).where(F.forall("embedding", sound)).select(F.col("vec_id").alias("id"), values.alias("values"))
+    found = top_k.top_k(vectors, vectors.where("id % 100 = 0"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other surroundings."""
+    return html_text.extract_text(spark.read.parquet(table(tables_dir, "pages"))).withColumn("n_chars", F.length("text").cast("long"))
