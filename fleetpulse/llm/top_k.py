@@ -1,11 +1,11 @@
 """Exact search for the vectors with the highest inner products, in three phases.
 
 A vector's score is the sum of its partial scores over a few slices of the dimensions. First,
-every task lists the best partial scores of each slice. What is known of the vectors in these
-lists gives a total that the k-th best vector reaches at least. Second, a vector can only
-reach that total if one of its slices reaches an equal part of it, so tasks collect the vectors
+every task lists the vectors with the best partial scores of each slice. The k-th highest total
+among those listed is a cutoff that every result reaches. Second, a vector can only
+reach that cutoff if one of its slices reaches an equal part of it, so tasks collect the vectors
 that pass this uniform threshold. Third, they add up the exact scores of these, and send on
-only those that reach the total; the k best of them are the result.
+only those that reach the cutoff; the k best of them are the result.
 """
 
 from __future__ import annotations
@@ -54,41 +54,40 @@ def search_block(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray,
     partials = Partials(query_ids, queries, slices)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Phase one: each slice's best partial scores, and its lowest."""
+        """Phase one: the vectors with each slice's best partial scores, their totals, and the slice's lowest score."""
         shape = (slices, len(query_ids))
-        top, ids, low = np.full((*shape, 0), -np.inf), np.zeros((*shape, 0), np.int64), np.full(shape, np.inf)
+        top, low = np.full((*shape, 0), -np.inf), np.full(shape, np.inf)
+        ids, totals = np.zeros((*shape, 0), np.int64), np.zeros((*shape, 0), np.int64)
         for block, parts, others in partials.blocks(batches):
             low = np.minimum(low, np.where(others, parts, np.inf).min(2))
             top = np.concatenate([top, np.where(others, parts, -np.inf)], 2)
             ids = np.concatenate([ids, np.broadcast_to(block, parts.shape)], 2)
+            totals = np.concatenate([totals, np.broadcast_to(parts.sum(0).astype(np.int64), parts.shape)], 2)
             if top.shape[2] > k:
                 keep = np.argpartition(-top, k - 1, 2)[:, :, :k]
-                top, ids = np.take_along_axis(top, keep, 2), np.take_along_axis(ids, keep, 2)
+                top, ids, totals = (np.take_along_axis(x, keep, 2) for x in (top, ids, totals))
         s, q, _ = np.indices(top.shape).reshape(3, -1)
         found = np.isfinite(top.ravel())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x[found]) for x in (q, s, ids.ravel(), top.ravel(), np.repeat(low.ravel(), top.shape[2]))], ["query", "slice", "id", "score", "low"]
-        )
+        columns = q, s, ids.ravel(), totals.ravel(), np.repeat(low.ravel(), top.shape[2])
+        yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in columns], ["query", "slice", "id", "total", "low"])
 
-    lists = vectors.mapInArrow(best, "query long, slice long, id long, score double, low double")
-    place = F.row_number().over(Window.partitionBy("query", "slice").orderBy(F.desc("score"), "id"))
-    lists = cut(lists.withColumn("place", place).withColumn("low", F.min("low").over(Window.partitionBy("query", "slice"))).where(F.col("place") <= k))
+    lists = cut(vectors.mapInArrow(best, "query long, slice long, id long, total long, low double"))
     lows = np.zeros((slices, len(query_ids)))
-    for r in lists.select("query", "slice", "low").distinct().toLocalIterator():
+    for r in lists.groupBy("query", "slice").agg(F.min("low").alias("low")).toLocalIterator():
         lows[r.slice, r.query] = r.low
-    known = lists.groupBy("query", "id").agg(F.sum(F.col("score") - F.col("low")).alias("known"))
-    known = known.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("known"), "id"))).where(F.col("place") == k)
-    reached = np.zeros(len(query_ids))  # with fewer than k vectors, all suffice
-    for r in known.select("query", "known").toLocalIterator():
-        reached[r.query] = r.known
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("total"), "id"))
+    reached = np.full(len(query_ids), -np.inf)  # with fewer than k vectors, all suffice
+    for r in lists.select("query", "id", "total").distinct().withColumn("place", place).where(F.col("place") == k).toLocalIterator():
+        reached[r.query] = r.total
 
     def sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Phases two and three: exact scores of vectors with a slice over the uniform threshold, if they reach the total."""
-        total = reached - 1e-9 * np.abs(reached) - 1e-3  # sums of floating-point numbers may differ in the last digits
+        part = (reached - lows.sum(0)) / slices
+        part = np.where(np.isfinite(part), part - 1e-9 * np.abs(part) - 1e-3, part)  # sums may differ in the last digits
         for block, parts, others in partials.blocks(batches):
-            q, v = np.nonzero(others & ((parts - lows[:, :, None]).max(0) >= total[:, None] / slices))
+            q, v = np.nonzero(others & ((parts - lows[:, :, None]).max(0) >= part[:, None]))
             score = parts[:, q, v].sum(0)
-            enough = score - lows.sum(0)[q] >= total[q]
+            enough = score >= reached[q]
             yield pa.RecordBatch.from_arrays([pa.array(query_ids[q[enough]]), pa.array(block[v[enough]]), pa.array(score[enough].astype(np.int64))], ["query_id", "id", "score"])
 
     return vectors.mapInArrow(sufficient, "query_id long, id long, score long")
