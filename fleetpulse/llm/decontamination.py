@@ -21,7 +21,7 @@ Q = 8
 #: Bytes of benchmark text whose q-grams tasks hold at once.
 ITEMS_AT_ONCE = 8_000_000
 #: Bytes of document text searched together.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 def normal(text: str | None) -> bytes:

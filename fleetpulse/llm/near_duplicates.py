@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import cut, keep_ids
+from fleetpulse.llm.common import cut, keep_ids, small_batches
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.shingles import Shingler, mix
 
@@ -34,30 +34,43 @@ FREQUENT = 8
 MOST_FREQUENT = 1_000_000
 
 
+def set_digests(docs: DataFrame) -> DataFrame:
+    """``docs`` (id, text) as id, n (shingles) and two digests that equal sets share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for batch in small_batches(batches):
+            digests = [(len(s), s.sum(), mix(s ^ np.uint64(7)).sum()) for s in shingler(batch.column(1).to_pylist())]
+            columns = np.array(digests, np.uint64).reshape(-1, 3).astype(np.int64).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["id", "n", "d1", "d2"])
+
+    return docs.mapInArrow(run, "id long, n long, d1 long, d2 long")
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``docs`` (id, text) as id, n (shingles), two digests of the set, and its hashes as binary."""
+    """``docs`` (id, text) as id and hashes, the set of its shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for batch in batches:
-            sets = list(shingler(batch.column(1).to_pylist()))
-            digests = np.array([(len(s), s.sum(), mix(s ^ np.uint64(7)).sum()) for s in sets], np.uint64).reshape(-1, 3).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x) for x in digests.T), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "n", "d1", "d2", "hashes"])
+        for batch in small_batches(batches):
+            sets = [s.view(np.int64) for s in shingler(batch.column(1).to_pylist())]
+            ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets)))], ["id", "hashes"])
 
-    return docs.mapInArrow(run, "id long, n long, d1 long, d2 long, hashes binary")
+    return docs.mapInArrow(run, "id long, hashes array<long>")
 
 
 def frequencies(docs: DataFrame, shingles: int) -> tuple[np.ndarray, np.ndarray, float]:
     """The most frequent shingles (first 32 bits of the hash, sorted), their counts, and the mean list length of the rest.
 
     Tasks count what they read and send sorted arrays by range of hashes; each range holds a
-    few million values at most, however large the corpus is.
+    million values or so, however large the corpus is.
     """
-    ranges = max(1, 1 << math.ceil(math.log2(max(1, shingles / 4_000_000))))
+    ranges = max(1, 1 << math.ceil(math.log2(max(1, shingles / 1_000_000))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for batch in batches:
+        for batch in small_batches(batches, 4000):
             every = [(s >> np.uint64(32)).astype(np.uint32) for s in shingler(batch.column(0).to_pylist())]
             values, counts = np.unique(np.concatenate(every or [np.zeros(0, np.uint32)]), return_counts=True)
             at = np.searchsorted(values, (np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(ranges))
@@ -139,10 +152,9 @@ def join_keys(docs: DataFrame, percent: int, boundary: int, often: np.ndarray, c
                 place = np.arange(n - (as_long if n > boundary else as_short) + 1)
                 yield s[place], doc, n, n - place, place <= n - as_short, np.full(len(place), n > boundary)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [k for doc, s in zip(batch.column(0).to_pylist(), shingler(batch.column(1).to_pylist()), strict=True) for k in keys(doc, s)]
-            for i in range(0, len(found), 2000):
-                part = found[i : i + 2000]
+            for part in [found] if found else []:
                 sizes = [len(k[0]) for k in part]
                 arrays = [np.concatenate([k[0] for k in part]).view(np.int64), np.repeat([k[1] for k in part], sizes), np.repeat([k[2] for k in part], sizes).astype(np.int32)]
                 arrays += [np.concatenate([k[3] for k in part]).astype(np.int32), np.concatenate([k[4] for k in part]), np.concatenate([k[5] for k in part])]
@@ -162,19 +174,10 @@ def similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of distinct ids whose shingle sets are similar, by exact comparison."""
     pairs = cut(pairs)
     ids = cut(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    sets = shingle_sets(keep_ids(docs, ids, "id")).select("id", "hashes")
+    sets = shingle_sets(keep_ids(docs, ids, "id"))
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long").distinct()
+    common, all_ = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
+    return both.where(100 * common >= percent * (all_ - common)).select("a", "b").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,7 +189,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sizes = cut(shingle_sets(docs).select("id", "n", "d1", "d2"))
+    sizes = cut(set_digests(docs))
     classes = cut(sizes.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first")))
     often, counts, list_length = frequencies(docs, sizes.agg(F.sum("n")).first()[0] or 0)
     boundary = subset_boundary(percent, list_length)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: How the rank files' vocabulary cuts text into pieces before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Tokens that a task gathers before it packs them, which bounds its memory.
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 4_000_000
 
 SCHEMA = (
     "sequence_id long, n_tokens int, doc_ids array<long>, pieces array<int>, "
@@ -126,7 +126,7 @@ def pack_tokens(docs: DataFrame, ranks_path: str, end_id: int, length: int = 204
             block = []
             for row in packed(parts, number):
                 block.append(row)
-                if len(block) == 1000:
+                if len(block) == 250:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*block, strict=True), types, strict=True)], columns)
                     block = []
             if block:

@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.common import small_batches
 from fleetpulse.llm.labelled import fit_monotone, sample
 
 #: How a trained dictionary begins.
@@ -67,7 +68,7 @@ def advantages(docs: DataFrame, model: QualityModel, kind: str) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         advantage = Advantage(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             x = np.array([advantage(t.as_py()) for t in batch.column(1)], float)
             p = np.interp(x, model.features, model.chances) if kind == "score" else x
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p)], ["id", "score"])

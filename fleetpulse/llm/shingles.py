@@ -15,7 +15,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _PLACE = _RANDOM.integers(1, 1 << 63, SIZE, dtype=np.uint64) | np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
 #: Bytes of text that are hashed together.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
