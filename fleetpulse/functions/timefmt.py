@@ -29,9 +29,14 @@ _HOUR_US = 3_600_000_000
 
 
 def utc_text(ts: Column, pattern: str) -> Column:
-    """A timestamp formatted with ``pattern`` on the UTC wall clock."""
-    local = ts.cast("timestamp_ntz")
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+    """A timestamp formatted with ``pattern`` on the UTC wall clock.
+
+    The wall clock is counted from the epoch, because a session zone's own clock shows one
+    hour twice when summer time ends.
+    """
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
     return F.date_format(utc, pattern)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions.coerce import member_is_structured
 from fleetpulse.functions.timefmt import hour_bucket
-from fleetpulse.operators.decode import is_one_object, parse_members, utf8_text
+from fleetpulse.operators.decode import SPACE, is_blank, is_one_object, parse_members, utf8_text
 
 LINE_MEMBERS = ["timestamp", "topic", "offset", "key", "value"]
 
@@ -26,14 +26,9 @@ def archive_envelope(wire: DataFrame) -> DataFrame:
     record hour in the session time zone (UTC), so a replay files lines repeatably.
     """
     text = utf8_text(F.col("value"))
-    staged = wire.select(
-        "*",
-        text.alias("_text"),
-        F.explode(F.array(parse_members(text, []))).alias("_parsed"),
-    )
-    trimmed = F.trim(F.col("_text"))
-    is_object = is_one_object(F.col("_text"), F.col("_parsed"))
-    blank = (trimmed == "") | (trimmed == "null")
+    staged = wire.select("*", text.alias("_text"))
+    staged = staged.select("*", F.explode(F.array(is_one_object("_text"))).alias("_is_object"))
+    is_object, blank = F.col("_is_object"), is_blank(F.col("_text"))
     kept = staged.where(F.col("value").isNotNull() & (is_object | blank))
     rows = kept.select(
         F.unix_millis("timestamp").alias("ts_ms"),
@@ -59,7 +54,7 @@ def archive_line() -> Column:
     with_value = F.concat(
         head.substr(F.lit(1), F.length(head) - 1),
         F.lit(',"value":'),
-        F.trim(F.col("payload")),
+        F.trim(F.translate("payload", "\t\r\n", "   ")),  # only between members can JSON hold line breaks
         F.lit("}"),
     )
     return F.when(F.col("payload").isNull(), head).otherwise(with_value)
@@ -69,11 +64,8 @@ def left_out(wire: DataFrame) -> DataFrame:
     """Records the archive leaves out: a null value, or a payload that is neither an
     object nor blank."""
     text = utf8_text(F.col("value"))
-    staged = wire.select(
-        "*", text.alias("_text"), F.explode(F.array(parse_members(text, []))).alias("_parsed")
-    )
-    trimmed = F.trim(F.col("_text"))
-    kept = is_one_object(F.col("_text"), F.col("_parsed")) | (trimmed == "") | (trimmed == "null")
+    staged = wire.select("*", text.alias("_text"))
+    kept = is_one_object("_text") | is_blank(F.col("_text"))
     return staged.where(F.col("value").isNull() | ~kept).select(*wire.columns)
 
 
@@ -105,9 +97,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = F.col("_typed")
     fits = typed.isNotNull() & typed["_malformed"].isNull()
     loose = parse_members(text, LINE_MEMBERS)
-    trimmed = F.trim(text)
-    braced = trimmed.startswith("{") & trimmed.endswith("}")
-    one_object = braced & F.when(fits, F.lit(True)).otherwise(is_one_object(text, loose))
+    one_object = is_one_object("value")
 
     def member(name: str):
         return F.when(fits, typed[name]).otherwise(F.when(one_object, loose[name]))
@@ -127,7 +117,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).otherwise(F.lit(True))
     payload_text = F.when(value_is_object & stored_ok, stored).otherwise(reprinted)
     status = (
-        F.when(trimmed == "", F.lit("empty"))
+        F.when(F.trim(text, F.lit(SPACE)) == "", F.lit("empty"))
         .when(~one_object, F.lit("broken"))
         .when(~F.coalesce(value_is_object, F.lit(False)), F.lit("no_payload"))
         .otherwise(F.lit("ok"))

@@ -48,18 +48,36 @@ def parse_members(text: Column, names: list[str]) -> Column:
     return F.from_json(text, member_struct_ddl(names), {"columnNameOfCorruptRecord": MALFORMED})
 
 
-def is_one_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one JSON object, allowing surrounding white space.
+#: JSON's white space.
+SPACE = " \t\r\n"
 
-    ``parsed`` is the result of :func:`parse_members` over the same text.
+
+def wrapped_sql(text: str, names: list[str]) -> str:
+    """SQL that parses ``text`` as the only element of a list within a larger object.
+
+    Text after the first object makes the whole invalid or the list longer, and a text that
+    closes the larger object early hides its last member ``_closed``. A parse of the text
+    alone would ignore what follows.
     """
-    trimmed = F.trim(text)
-    return (
-        parsed.isNotNull()
-        & parsed[MALFORMED].isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
+    members = ", ".join(f"`{n}`: string" for n in names or ["id"])
+    ddl = f"struct<_payload: array<struct<{members}>>, _closed: int, `{MALFORMED}`: string>".replace("'", "\\'")
+    options = f"map('columnNameOfCorruptRecord', '{MALFORMED}', 'allowSingleQuotes', 'false')"
+    return f"""from_json(concat('{{"_payload":[', {text}, '],"_closed":1}}'), '{ddl}', {options})"""
+
+
+def one_object_sql(parsed: str) -> str:
+    """Whether the text behind ``parsed`` (see :func:`wrapped_sql`) is exactly one JSON object."""
+    return f"coalesce({parsed}.`{MALFORMED}` IS NULL AND size({parsed}._payload) = 1 AND get({parsed}._payload, 0) IS NOT NULL AND {parsed}._closed = 1, false)"
+
+
+def is_one_object(text: str) -> Column:
+    """True when a text column is exactly one JSON object, allowing surrounding white space."""
+    return F.expr(f"element_at(transform(array({wrapped_sql(text, [])}), p -> {one_object_sql('p')}), 1)")
+
+
+def is_blank(text: Column) -> Column:
+    """True for text of white space alone, or the literal null."""
+    return F.trim(text, F.lit(SPACE)).isin("", "null")
 
 
 def parse_telemetry(wire: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -75,25 +93,14 @@ def parse_telemetry(wire: DataFrame, names: list[str] | None = None) -> DataFram
     wanted = list(PAYLOAD_NAMES if names is None else dict.fromkeys(["id", *names]))
     kinds = dict(PAYLOAD_FIELDS)
     keep = [f"`{c}`" for c in wire.columns]
-    ddl = member_struct_ddl(wanted).replace("'", "\\'")
     staged = wire.selectExpr(*keep, "make_valid_utf8(CAST(`value` AS STRING)) AS _text")
-    staged = staged.selectExpr(
-        *keep,
-        "_text",
-        f"explode(array(from_json(_text, '{ddl}', "
-        f"map('columnNameOfCorruptRecord', '{MALFORMED}')))) AS _parsed",
-        "trim(_text) AS _trimmed",
-    )
+    staged = staged.selectExpr(*keep, "_text", f"explode(array({wrapped_sql('_text', wanted)})) AS _parsed")
     typed = {
-        n: _SQL_COERCE[kinds[n]](f"_parsed.`{n}`", "_text", n) for n in wanted
+        n: _SQL_COERCE[kinds[n]](f"get(_parsed._payload, 0).`{n}`", "_text", n) for n in wanted
     }
-    one_object = (
-        f"(_parsed IS NOT NULL AND _parsed.`{MALFORMED}` IS NULL "
-        "AND startswith(_trimmed, '{') AND endswith(_trimmed, '}'))"
-    )
     status = (
         f"CASE WHEN `value` IS NULL THEN '{STATUS_NULL}' "
-        f"WHEN NOT {one_object} THEN '{STATUS_NOT_OBJECT}' "
+        f"WHEN NOT {one_object_sql('_parsed')} THEN '{STATUS_NOT_OBJECT}' "
         f"WHEN {typed['id']} IS NULL THEN '{STATUS_NO_ID}' ELSE '{STATUS_OK}' END"
     )
     fields = ", ".join([f"{status} AS status", *[f"{typed[n]} AS `{n}`" for n in wanted]])

@@ -4,7 +4,8 @@ Layout under the table folder:
 
 * ``v=<n>,upto=<b>`` - a complete compacted version; ``b`` is the last delta batch folded
   into it (-1 when none);
-* ``delta/batch=<id>`` - the latest row per key of one micro-batch.
+* ``delta/batch=<id>`` - the latest row per key of one micro-batch;
+* ``streams/stream=<id>,first=<n>`` - the number of a stream's first batch in this table.
 
 A micro-batch writes only its own delta, so its cost follows the batch, not the table. A
 compaction folds the deltas into a new version. Readers take the newest committed version
@@ -53,6 +54,22 @@ def _deltas(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
+def delta_number(spark: SparkSession, path: str, query_id: str, batch_id: int) -> int:
+    """The number under which a stream's micro-batch is stored.
+
+    Batch ids start at 0 with every new checkpoint. Each stream therefore counts on from what
+    the table held at its first batch, which a folder named after the stream records. A
+    replayed batch gets its old number again.
+    """
+    prefix = f"stream={query_id},first="
+    known = [int(x[len(prefix) :]) for x in list_dirs(spark, f"{path}/streams") if x.startswith(prefix)]
+    if not known:
+        known = [1 + max([-1, *_deltas(spark, path), *(upto for _, upto in _versions(spark, path))])]
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/streams/{prefix}{known[0]}")
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    return min(known) + batch_id
+
+
 def _version_folder(path: str, number: int, upto: int) -> str:
     return f"{path}/v={number},upto={upto}"
 

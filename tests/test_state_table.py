@@ -81,3 +81,21 @@ def test_deltas_and_compaction_give_the_same_table(spark):
     compact(spark, path, ["id"])
     assert state(path) == state(merged_path)
     assert state(path)["a"] == (later, "new")
+
+
+def test_a_new_checkpoint_adds_to_a_compacted_table(spark, tmp_path):
+    import datetime
+
+    from fleetpulse.streaming.jobs import _record_batch
+    from fleetpulse.streaming.state_table import read_state
+
+    schema = "id string, timestamp timestamp, offset long, partition int, model string"
+    day = lambda n: datetime.datetime(2024, 1, n)
+    table = f"{tmp_path}/table"
+    for run, rows in enumerate([[("a", day(1), 1, 0, "x")], [("a", day(2), 2, 0, "y"), ("b", day(1), 3, 0, "z")]]):
+        source = f"{tmp_path}/source{run}"
+        spark.createDataFrame(rows, schema).write.parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source).writeStream.trigger(availableNow=True)
+        record = _record_batch(table, ["id"], ["model"], lambda b: b, compact_every=1)
+        stream.option("checkpointLocation", f"{tmp_path}/checkpoint{run}").foreachBatch(record).start().awaitTermination()
+    assert {r.id: r.model for r in read_state(spark, table, ["id"]).collect()} == {"a": "y", "b": "z"}
