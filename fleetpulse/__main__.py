@@ -2,7 +2,8 @@
 
     python -m fleetpulse report latest_vehicle_status /data/tables /data/out/status
     spark-submit --py-files fleetpulse.zip fleetpulse/__main__.py pipeline \\
-        kafka://broker:9092/car kafka://broker:9092 s3a://bucket/checkpoints/fleet --region eu
+        kafka://broker:9092/car kafka://broker:9092 s3a://bucket/checkpoints/fleet \\
+        --archive s3a://bucket/archive --region eu
 
 ``report`` runs one batch job over a tables folder and writes its rows as Parquet.
 ``pipeline`` starts the streaming application (messages and raw archive) and runs until
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     pipeline.add_argument("output")
     pipeline.add_argument("checkpoint")
     pipeline.add_argument("--region", default="eu")
+    pipeline.add_argument("--archive", help="folder of the raw archive; needed when the output is Kafka")
     pipeline.add_argument("--once", action="store_true", help="process what is available, then stop")
     pipeline.add_argument("--no-recommendations", action="store_true")
     args = parser.parse_args(argv)
@@ -65,6 +67,7 @@ def main(argv: list[str] | None = None) -> None:
         args.output,
         args.checkpoint,
         region=args.region,
+        archive_root=args.archive,
         emit_recommendations=not args.no_recommendations,
         available_now=args.once,
     )
