@@ -171,13 +171,16 @@ def possible(a: str, b: str, percent: int) -> Column:
 
 
 def similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of distinct ids whose shingle sets are similar, by exact comparison."""
+    """The pairs (a, b) of distinct ids whose shingle sets are similar, by exact comparison.
+
+    Nothing is grouped after the joins, so that Spark may split an id that many pairs share.
+    """
     pairs = cut(pairs)
     ids = cut(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     sets = shingle_sets(keep_ids(docs, ids, "id"))
     both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common, all_ = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
-    return both.where(100 * common >= percent * (all_ - common)).select("a", "b").distinct()
+    return cut(both.where(100 * common >= percent * (all_ - common)).select("a", "b"))
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -202,7 +205,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     to_centre = lists.select(F.struct("id", "n", "room", "short", "long").alias("x"), F.col("centre").alias("y"))
     best = to_centre.where("x.id <> y.id").where(possible("x", "y", percent)).groupBy("x.id", F.col("y.id").alias("centre")).agg(F.count("*").alias("shared"))
     best = best.groupBy(F.col("id").alias("a")).agg(F.max(F.struct("shared", F.col("centre"))).alias("best")).select("a", F.col("best.centre").alias("b"))
-    links = cut(similar(best, docs, percent))
+    links = similar(best, docs, percent)
 
     groups = connected_components(links)
     grouped = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("centre", "size")
