@@ -141,10 +141,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def wire_lines(lines: DataFrame) -> DataFrame:
-    """Distinct archive lines that carry a record: an object with a numeric timestamp and
-    offset and a topic. Identical line texts count once, whatever their folder."""
-    distinct = lines.select("value").dropDuplicates(["value"])
-    parsed = parse_lines(distinct)
+    """Archive lines that carry a record: an object with a numeric timestamp and offset and a
+    topic. ``line`` is a digest of the text, by which callers remove lines written twice
+    once they have dropped the columns they don't need."""
+    parsed = parse_lines(lines.select("value")).withColumn("line", F.unhex(F.sha2("value", 256)))
     return parsed.where(
         F.col("line_status").isin("ok", "no_payload")
         & F.col("ts_ms").isNotNull()
@@ -154,15 +154,18 @@ def wire_lines(lines: DataFrame) -> DataFrame:
 
 
 def archive_to_wire(lines: DataFrame) -> DataFrame:
-    """Archive lines back as wire-like records: timestamp, topic, offset, key, payload."""
-    return wire_lines(lines).select(
+    """Archive lines back as wire-like records: timestamp, topic, offset, key, payload.
+
+    Identical line texts count once, whatever their folder."""
+    return wire_lines(lines).drop("value").dropDuplicates(["line"]).select(
         F.timestamp_millis("ts_ms").alias("timestamp"), "topic", "offset", "key", "payload"
     )
 
 
 def replay_records(lines: DataFrame) -> DataFrame:
     """Archived records with a payload object, shaped as wire records for the decoders:
-    ``value`` holds the payload text, ``timestamp`` the record time."""
+    ``value`` holds the payload text, ``timestamp`` the record time. Lines written twice come
+    twice, with the same digest in ``line``."""
     return (
         wire_lines(lines)
         .where(F.col("line_status") == "ok")
@@ -173,6 +176,7 @@ def replay_records(lines: DataFrame) -> DataFrame:
             "topic",
             F.lit(None).cast("int").alias("partition"),
             F.col("key").cast("binary").alias("key"),
+            "line",
         )
     )
 
@@ -195,7 +199,7 @@ def reject_report(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("line_status") == "empty").alias("empty"),
         F.count_if(F.col("line_status") == "broken").alias("broken"),
         F.count_if(F.col("line_status") == "no_payload").alias("no_payload"),
-        (F.count(F.lit(1)) - F.count_distinct("value")).alias("duplicates"),
+        (F.count(F.lit(1)) - F.count_distinct(F.sha2("value", 256))).alias("duplicates"),
     )
 
 

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.functions.coerce import finite
 from fleetpulse.operators.decode import STATUS_OK, parse_members, parse_telemetry, utf8_text
 from fleetpulse.operators.status import latest_per_key
 from fleetpulse.schema import EXTRACT_FIELDS, HEALTH_FIELDS
 
 EXTRACT_VALUES = EXTRACT_FIELDS[:-1]
+KM_PER_MILE = 1.609344
 
 
 def region_of(topic) -> F.Column:
@@ -81,3 +83,17 @@ def emissions_summary(decoded_rows: DataFrame) -> DataFrame:
         ).cast("double").alias("geo_share"),
     )
 
+
+def emissions_per_km(decoded_rows: DataFrame) -> DataFrame:
+    """Per region: volume, vehicles and mean CO2 per kilometre, with per-mile figures converted.
+
+    Only region ``eu`` sends figures per kilometre. Missing, NaN and infinite ones are left out.
+    """
+    per_km = F.col("co2Km").cast("double") / F.when(F.col("region") == "eu", 1.0).otherwise(KM_PER_MILE)
+    measured = finite(F.col("co2Km"))
+    return decoded_rows.groupBy("region").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("id").alias("vehicles"),
+        F.count_if(measured).alias("measured"),
+        F.avg(F.when(measured, per_km)).alias("avg_co2_per_km"),
+    )

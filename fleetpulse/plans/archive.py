@@ -10,7 +10,7 @@ from fleetpulse.operators import archive as lake
 from fleetpulse.operators.alerts import with_driver_alerts
 from fleetpulse.operators.charts import time_series
 from fleetpulse.operators.decode import decoded
-from fleetpulse.operators.extract import with_extract
+from fleetpulse.operators.extract import extract_inputs, with_extract
 from fleetpulse.operators.recommendations import with_recommendations
 from fleetpulse.plans.jobs import car_feed
 from fleetpulse.schema import (
@@ -42,7 +42,9 @@ def archive_to_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, tables_dir: str, names: list[str] | None) -> DataFrame:
-    return decoded(lake.replay_records(raw_archive(spark, tables_dir)), names)
+    """Decoded archive records, each line text once; only typed fields are shuffled for that."""
+    rows = decoded(lake.replay_records(raw_archive(spark, tables_dir)), names)
+    return rows.drop("value", "key", "topic", "status").dropDuplicates(["line"]).drop("line")
 
 
 def archive_replay_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def archive_replay_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_replay_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eu extract for a past period, replayed from the archive."""
-    rows = with_extract(_replayed(spark, tables_dir, None), "eu")
+    rows = with_extract(_replayed(spark, tables_dir, extract_inputs("eu")), "eu")
     return rows.select(F.col("timestamp").alias("ts"), "offset", "id", *EXTRACT_FIELDS[:-1])
 
 

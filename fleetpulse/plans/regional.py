@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators.regional import (
     decode_regional,
+    emissions_per_km,
     emissions_summary,
     feed_quality,
     latest_regional_status,
@@ -37,3 +38,8 @@ def regional_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regional_emissions_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consumption, emissions and wear per region, in each region's own units."""
     return emissions_summary(regional_extract_decode(spark, tables_dir))
+
+
+def regional_unit_normalised_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CO2 emissions per region in one unit, per kilometre."""
+    return emissions_per_km(regional_extract_decode(spark, tables_dir))

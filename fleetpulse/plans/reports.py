@@ -481,6 +481,30 @@ def session_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_co2_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance and CO2 per vehicle and UTC day, summed over the legs between its positions.
+
+    A leg leads from the vehicle's previous position to the record's own, on a sphere of
+    6,371 km radius, and emits the record's own CO2 per kilometre. It counts on the day of
+    its record. Records without a usable position or CO2 figure are skipped.
+    """
+    rows = extract_rows(car_feed(spark, tables_dir)).select(
+        "id", "timestamp", "partition", "offset", "co2Km", "lat", "lon"
+    )
+    usable = finite(F.col("co2Km")) & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+    position = F.struct(F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"))
+    placed = rows.where(usable).dropDuplicates(["partition", "offset"]).withColumn("_pos", position)
+    legs = changes(placed, "_pos", ["timestamp", "partition", "offset"]).where(F.col("previous").isNotNull())
+    km = haversine_km(
+        F.col("previous.lat"), F.col("previous.lon"), F.col("_pos.lat"), F.col("_pos.lon"), radius_km=6371.0
+    )
+    return legs.withColumn("_km", km).groupBy("id", utc_day(F.col("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.sum("_km").alias("distance_km"),
+        F.sum(F.col("_km") * F.col("co2Km").cast("double")).alias("co2"),
+    )
+
+
 def data_quality_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: records each branch had to drop for missing or unusable fields."""
     rows = _decodes(spark, tables_dir, None)
