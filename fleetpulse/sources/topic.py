@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from fleetpulse.schema import ARCHIVE_SCHEMA, WIRE_COLUMNS, WIRE_SCHEMA
 
 KAFKA_PREFIX = "kafka://"
+#: Log positions whose archive lines a backfill keeps together.
+OFFSET_BLOCK = 100_000
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -52,17 +54,15 @@ def read_topic(
     spark: SparkSession,
     source: str,
     stream: bool = False,
-    max_files_per_trigger: int | None = None,
-    max_offsets_per_trigger: int | None = None,
+    batch_limit: int | None = None,
 ) -> DataFrame:
     """Wire records of a topic, unchanged: key, value, topic, partition, offset, timestamp,
     timestampType.
 
     ``source`` is a Parquet table (file or directory) or ``kafka://servers/topic``. As a
     stream it starts from the earliest record on a first run and from the checkpoint after.
-    ``max_files_per_trigger`` and ``max_offsets_per_trigger`` bound the size of one
-    micro-batch for file and Kafka sources, so a backlog is worked off in batches that fit
-    the cluster instead of in one batch.
+    ``batch_limit`` is the most that one micro-batch reads, in records of a Kafka topic or
+    files of a table, so that a backlog is worked off in batches that fit the cluster.
     """
     if source.startswith(KAFKA_PREFIX):
         servers, topic = _kafka_parts(source)
@@ -73,12 +73,12 @@ def read_topic(
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
         )
-        if stream and max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        if stream and batch_limit:
+            reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return reader.load().select(*WIRE_COLUMNS)
     if not stream:
         return balance(spark.read.schema(WIRE_SCHEMA).parquet(source).select(*WIRE_COLUMNS))
-    return _stream_parquet(spark, source, WIRE_SCHEMA, max_files_per_trigger).select(*WIRE_COLUMNS)
+    return _stream_parquet(spark, source, WIRE_SCHEMA, batch_limit).select(*WIRE_COLUMNS)
 
 
 def balance(df: DataFrame) -> DataFrame:
@@ -100,10 +100,10 @@ def balance(df: DataFrame) -> DataFrame:
     return df
 
 
-def _stream_parquet(spark: SparkSession, source: str, schema, max_files_per_trigger):
+def _stream_parquet(spark: SparkSession, source: str, schema, batch_limit: int | None):
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if batch_limit:
+        reader = reader.option("maxFilesPerTrigger", batch_limit)
     if is_file(spark, source):
         # A file stream watches a directory; a single-file table is watched through its
         # parent with a name filter. Each micro-batch of it is one split, so its rows are
@@ -180,12 +180,11 @@ def write_archive(
 
     A live micro-batch covers minutes, so its rows fall in one or two buckets spread over
     all input partitions, and are written as they lie. A backfill batch covers many hours;
-    ``cluster_buckets`` range-partitions it by (bucket, offset) first, so each task writes
+    ``cluster_buckets`` gathers it by bucket and block of offsets first, so each task writes
     few buckets while a bucket holding much of the data is still split across tasks.
     """
     if cluster_buckets:
-        parts = lines.sparkSession.sparkContext.defaultParallelism
-        lines = lines.repartitionByRange(parts, "bucket", "offset")
+        lines = lines.repartition("bucket", F.floor(F.col("offset") / OFFSET_BLOCK))
     if lines.isStreaming:
         trigger = {"availableNow": True} if available_now else {"processingTime": interval}
         return (

@@ -5,9 +5,11 @@ from __future__ import annotations
 import collections
 import uuid
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from fleetpulse.plans import jobs, regional, reports, streams
+from fleetpulse.plans import archive, jobs, regional, reports, streams
 from fleetpulse.session import checkpoint_root
 from fleetpulse.sources.topic import read_topic
 from fleetpulse.streaming.jobs import alert_stream
@@ -137,6 +139,36 @@ def test_pipeline_resumes_without_loss_or_repeats(spark, sf01):
     want = jobs.fleet_messages(spark, sf01)
     assert _bag(got.collect()) == _bag(want.collect())
     archived = spark.read.text(f"{work}/out/archive/eu/raw/car").count()
-    from fleetpulse.plans import archive
-
     assert archived == archive.telemetry_archive_job(spark, sf01).count()
+
+
+def test_backlog_is_worked_off_in_limited_batches(spark, odd):
+    work = f"{checkpoint_root(spark)}/limited-{uuid.uuid4().hex}"
+    read_topic(spark, f"{odd}/car_feed.parquet").repartition(3).write.parquet(f"{work}/source")
+    query = alert_stream(spark, f"{work}/source", f"{work}/sink", f"{work}/cp", topic="warnings", batch_limit=1)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 3
+    got = spark.read.parquet(f"{work}/sink")
+    assert got.count() == jobs.driver_alerts_job(spark, odd).count()
+    assert [r.topic for r in got.select("topic").distinct().collect()] == ["warnings"]
+
+
+def test_single_branches_publish_to_kafka(spark, odd, tmp_path):
+    # No connector is installed in tests, so Spark names the sink that it lacks.
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        alert_stream(spark, f"{odd}/car_feed.parquet", "kafka://broker:9092", str(tmp_path))
+
+
+def test_configured_run_accounts_for_every_record(spark, odd):
+    got = {r.output: r for r in streams.configured_fleet_run(spark, odd, region="na", extract_topic="out").collect()}
+    read = jobs.car_feed(spark, odd).count()
+    want = {
+        "archive": ("na/raw/car", archive.telemetry_archive_job(spark, odd)),
+        "extract": ("out", jobs.global_extract_other_region(spark, odd)),
+        "alerts": ("car-analysis", jobs.driver_alerts_job(spark, odd)),
+        "recommendations": ("car-analysis", jobs.vehicle_recommendations_job(spark, odd)),
+    }
+    assert got.keys() == want.keys()
+    for name, (target, rows) in want.items():
+        n = rows.count()
+        assert tuple(got[name]) == (name, target, read, n, read - n)
