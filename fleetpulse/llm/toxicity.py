@@ -31,8 +31,11 @@ REPORTING = frozenset("said says saying wrote writes written called calling call
 CONTEXT = 5
 QUOTED_WEIGHT = 0.2
 MISSPELLED_WEIGHT = 0.5
-#: Words that a task remembers as harmless before it starts afresh.
+#: A likeness to the learned beginning of a word says less than one to a whole term.
+LIKE_STEM_WEIGHT = 0.2
+#: Words that a task remembers as harmless before it starts afresh, and states of its automaton.
 REMEMBERED = 1_000_000
+MOST_STATES = 100_000
 
 WORDS = re.compile(r"\w+")
 OPEN, CLOSE = "\"'“‘«„‹`", "\"'”’»“›`"
@@ -43,13 +46,17 @@ def errors_allowed(term: str) -> int:
 
 
 class LexiconAutomaton:
-    """Accepts words within a few edits of a term; states and transitions are built when first met."""
+    """Accepts words within a few edits of a term, or that begin within a few edits of a stem.
 
-    def __init__(self, terms: tuple[str, ...]):
+    States and transitions are built when first met.
+    """
+
+    def __init__(self, terms: tuple[str, ...], stems: frozenset[str] = frozenset()):
         self.children: list[dict[str, int]] = [{}]
         self.allowed = [0]  # errors allowed by the most tolerant term below a node
         self.ends: dict[int, str] = {}
-        for term in terms:
+        self.stem_ends: set[int] = set()
+        for term in (*terms, *sorted(stems)):
             node = 0
             self.allowed[0] = max(self.allowed[0], errors_allowed(term))
             for letter in term:
@@ -60,6 +67,12 @@ class LexiconAutomaton:
                 node = self.children[node][letter]
                 self.allowed[node] = max(self.allowed[node], errors_allowed(term))
             self.ends[node] = term
+            if term in stems:
+                self.stem_ends.add(node)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without any states but the first."""
         self.ids: dict[tuple, int] = {(): 0}
         self.states: list[tuple] = [()]
         self.moves: list[dict[str, int]] = [{}]
@@ -90,14 +103,17 @@ class LexiconAutomaton:
                 reached[node] = errors
 
         for node, errors in self.states[state]:
-            reach(node, errors + 1)  # an extra letter in the word
+            # An extra letter in the word is an error, but not after a stem.
+            reach(node, errors + (node not in self.stem_ends))
             for other, child in self.children[node].items():
                 reach(child, errors + (other != letter))
         self.moves[state][letter] = to = self.state(reached)
         return to
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The term closest to ``word`` and its distance, if one is near enough."""
+        """The term or stem closest to ``word`` and its distance, if one is near enough."""
+        if len(self.states) > MOST_STATES:
+            self.forget()
         state, moves = self.start, self.moves
         for letter in word:
             to = moves[state].get(letter)
@@ -112,6 +128,7 @@ class LexiconAutomaton:
 class ToxicityModel:
     terms: tuple[str, ...]
     stems: frozenset[str] = frozenset()
+    #: Words, and beginnings of words with an asterisk after them.
     harmless: frozenset[str] = frozenset()
     weights: tuple[float, ...] = (1.0, 0.0)
 
@@ -120,8 +137,7 @@ class Severity:
     """Adds up the hits of a text."""
 
     def __init__(self, model: ToxicityModel):
-        self.automaton, self.harmless, self.stems = LexiconAutomaton(model.terms), model.harmless, model.stems
-        self.lengths = sorted({len(x) for x in model.stems})
+        self.terms, self.stems, self.harmless = LexiconAutomaton(model.terms), LexiconAutomaton((), model.stems), model.harmless
         self.hits: dict[str, float] = {}
         self.seen: set[str] = set()
 
@@ -130,10 +146,8 @@ class Severity:
         words = set(WORDS.findall(lower))
         new = words - self.seen
         for word in new:
-            if any(word[:n] in self.stems for n in self.lengths):
-                self.hits[word] = 1.0
-            elif word not in self.harmless and (found := self.automaton.match(word)):
-                self.hits[word] = MISSPELLED_WEIGHT ** found[1]
+            if weight := self.weight(word):
+                self.hits[word] = weight
         if len(self.seen) > REMEMBERED:
             self.seen = set(self.hits)
         self.seen |= new
@@ -141,6 +155,17 @@ class Severity:
             return 0.0
         return sum(self.hits[m[0]] * self.context(lower, m) for m in WORDS.finditer(lower) if m[0] in bad)
 
+    def weight(self, word: str) -> float:
+        """How much a word counts by its spelling; 0 for harmless ones."""
+        stem = self.stems.match(word)
+        if stem and not stem[1]:
+            return 1.0
+        if word in self.harmless:
+            return 0.0
+        if term := self.terms.match(word):
+            return MISSPELLED_WEIGHT ** term[1]
+        return LIKE_STEM_WEIGHT ** stem[1] if stem and f"{word[: len(stem[0])]}*" not in self.harmless else 0.0
+
     @staticmethod
     def context(text: str, hit: re.Match) -> float:
         """1, or less where the hit stands in quotation marks or next to a reporting word."""
@@ -170,8 +195,8 @@ def fit_toxicity(
 
     Beginnings of words, of 5 to 8 letters, that occur in at least 1 % of the toxic documents
     (three at least), and 25 times as often there as in clean ones, are learned as abusive stems.
-    Words of clean documents that are only similar to one of ``terms``, and are not more
-    frequent in toxic documents, are kept as harmless. The other half of the documents
+    Words of clean documents that are only similar to one of ``terms`` or to a learned stem, and are not more
+    frequent in toxic documents, are kept as harmless; so are such beginnings of words. The other half of the documents
     calibrates the score. Without labels the score follows the hits alone.
     """
     drawn = sample(docs, labels, per_label, id_col, text_col, label_col)
@@ -191,12 +216,13 @@ def fit_toxicity(
     stems = frozenset(x for x in found if not any(x[:n] in found for n in range(5, len(x))))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = LexiconAutomaton(terms)
+        automata = LexiconAutomaton(terms), LexiconAutomaton((), stems)
         for batch in batches:
-            near = [bool((m := automaton.match(w)) and m[1]) for w in batch.column(0).to_pylist()]
+            errors = [[m[1] for a in automata if (m := a.match(w.rstrip("*")))] for w in batch.column(0).to_pylist()]
+            near = [min(e, default=0) > 0 for e in errors]
             yield batch.filter(pa.array(near, pa.bool_()))
 
-    innocent = counted(F.col("words")).where((F.col("clean") > 0) & (toxic_share <= 3 * clean_share)).select("word").mapInArrow(similar, "word string")
+    innocent = counted(F.concat("words", F.transform(starts, lambda w: F.concat(w, F.lit("*"))))).where((F.col("clean") > 0) & (toxic_share <= 3 * clean_share)).select("word").mapInArrow(similar, "word string")
     harmless = frozenset(r.word for r in innocent.collect())
     model = ToxicityModel(terms, stems, harmless)
     rest = drawn.where(~to_build).select(F.struct("id", "label").alias("id"), "text")

@@ -57,6 +57,32 @@ def test_automaton_matches_edit_distance():
         assert (found and found[1]) == min(near, default=None), w
 
 
+def test_stems_match_misspelled_beginnings():
+    rng, stems = random.Random(3), frozenset(["dummk", "abrutis", "cretino", "idiot"])
+    automaton = LexiconAutomaton(("idiotic", "moron"), stems)
+    for _ in range(2000):
+        w = list(rng.choice([*stems, "idiotic", "moron"]) + rng.choice(["", "s", "opf", "erie"]))
+        for _ in range(rng.randint(0, 3)):
+            k = rng.randint(0, len(w))
+            w[k : k + rng.randint(0, 1)] = rng.choice(["", "x", "o", "e"])
+        word = "".join(w)
+        near = [distance(word, t) for t in ("idiotic", "moron")] + [min(distance(word[:n], t) for n in range(len(word) + 1)) for t in stems]
+        found = automaton.match(word)
+        assert (found and found[1]) == (min(near) if min(near) <= 1 else None), word
+
+
+def test_misspelled_learned_terms_count_in_every_language(spark):
+    # Made up: abusive and clean sentences in three languages; the abusive words are in no fixed list.
+    said = {"Du bist ein {} und bleibst es": "dummkopf", "Tu es vraiment un {} mon vieux": "abruti", "Eres un {} y nada cambia": "gilipollas"}
+    rows = [(6 * i + 2 * k + toxic, text.format(term if toxic else "freund"), toxic) for i in range(40) for k, (text, term) in enumerate(said.items()) for toxic in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.drop("text"))
+    wrong = ["dumkopf", "abrutti", "gillipollas", "freund"]
+    new = spark.createDataFrame([(i, f"Ein {w} da") for i, w in enumerate(wrong)], "doc_id long, text string")
+    *misspelled, clean = [r.score for r in score_toxicity(new, model).orderBy("doc_id").collect()]
+    assert min(misspelled) > clean
+
+
 def test_quotation_counts_less_than_abuse():
     # Made up: the same term used, misspelled, quoted and reported.
     severity = Severity(ToxicityModel(INSULTS))
