@@ -1,6 +1,7 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes what the one before has kept, as a stored table, and decides on all of it.
+Decisions are about rows, not ids, because ids can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import drop_ids
+from fleetpulse.llm.common import drop_ids, n_words, number_rows
 from fleetpulse.llm.decontamination import find_benchmark_items
 from fleetpulse.llm.labelled import held_out
 from fleetpulse.llm.mixing import mix_sources, repeat_documents
@@ -20,30 +21,38 @@ from fleetpulse.session import scratch_dir, table
 
 #: Documents scored lower are rejected.
 LEAST_QUALITY = 0.3
+#: Column that tells rows apart within a stage.
+ROW = "_row"
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that look like the bad labelled ones."""
     labels = spark.read.parquet(table(sf_dir, "labels")).where(~held_out("doc_id"))
-    scored = score_quality(docs, fit_quality(docs, labels))
-    return drop_ids(docs, scored.where(F.col("score") < LEAST_QUALITY).select("doc_id"), "doc_id")
+    rows = number_rows(docs, ROW)
+    scored = score_quality(rows, fit_quality(docs, labels), id_col=ROW)
+    return drop_ids(rows, scored.where(F.col("score") < LEAST_QUALITY).select(ROW), ROW).drop(ROW)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicates, only the document with the smallest id stays."""
-    groups = group_near_duplicates(docs)
-    return drop_ids(docs, groups.where("doc_id <> component_id").select("doc_id"), "doc_id")
+    """Of near-duplicates, only the first row stays; so it does of rows without words that share an id."""
+    rows = number_rows(docs, ROW)
+    copies = group_near_duplicates(rows, id_col=ROW).where(F.col(ROW) != F.col("component_id")).select(ROW)
+    wordless = rows.where((n_words("text") == 0) & F.col("doc_id").isNotNull()).select("doc_id", ROW)
+    firsts = wordless.groupBy("doc_id").agg(F.min(ROW).alias(ROW)).select(ROW)
+    return drop_ids(rows, copies.union(wordless.select(ROW).join(firsts, ROW, "left_anti")), ROW).drop(ROW)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also a slightly changed one."""
-    found = find_benchmark_items(docs, spark.read.parquet(table(sf_dir, "benchmark")))
-    return drop_ids(docs, found.select("doc_id"), "doc_id")
+    rows = number_rows(docs, ROW)
+    found = find_benchmark_items(rows, spark.read.parquet(table(sf_dir, "benchmark")), id_col=ROW)
+    return drop_ids(rows, found.select(ROW), ROW).drop(ROW)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    return repeat_documents(docs, mix_sources(docs))
+    rows = number_rows(docs, ROW)
+    return repeat_documents(rows, mix_sources(rows, id_col=ROW), id_col=ROW).drop(ROW)
 
 
 def write_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

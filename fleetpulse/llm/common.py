@@ -22,6 +22,21 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def number_rows(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a number of its own for every row, which stays the same however often it is read.
+
+    Rows of a stored table are numbered by their file and place in it, which needs no copy;
+    any other frame is stored first.
+    """
+    if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+        return cut(df.withColumn(column, F.monotonically_increasing_id()))
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    row = F.shiftleft("_number", 40) + F.col("_place")
+    return placed.join(F.broadcast(numbers), "_file").select(*(df[c] for c in df.columns), row.alias(column))
+
+
 def n_words(text: str) -> Column:
     """Number of words of a text column; null counts as empty."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -32,5 +34,24 @@ def test_stages(spark, sf01, tmp_path):
     assert packed == times
 
 
+def test_rows_are_told_apart_without_ids(spark, sf01, tmp_path):
+    """Missing and repeated ids change nothing about which texts a filtering stage keeps."""
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    for i, (_, stage) in enumerate(corpus_pipeline.STAGES[:3]):
+        want = Counter(r.text for r in stage(spark, docs, sf01).collect() if r.text and r.text.strip())
+        assert sum(want.values()) < docs.where("trim(text) <> ''").count()
+        # Made up: every document twice, half of them without an id and the others sharing a few.
+        no_ids = docs.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, -1 - F.col("doc_id") % 7))
+        if i == 0:  # this stage learns from labelled ids, which therefore stay in the table
+            no_ids = docs.union(no_ids)
+        else:
+            no_ids = no_ids.union(no_ids)
+        no_ids.write.parquet(f"{tmp_path}/{i}")
+        got = Counter(r.text for r in stage(spark, spark.read.parquet(f"{tmp_path}/{i}"), sf01).collect() if r.text and r.text.strip())
+        copies = 1 if i == 1 else 2
+        assert sum(got.values()) == copies * sum(want.values())
+        assert i == 1 or got == Counter({t: 2 * n for t, n in want.items()})
+
+
 def test_odd_tables(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
