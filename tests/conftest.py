@@ -4,7 +4,6 @@ import os
 import sys
 import tempfile
 
-import pyarrow.parquet as pq
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -43,7 +42,3 @@ def sf01(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return f"{data_root}/odd"
-
-
-def read_rows(path: str) -> list[dict]:
-    return pq.read_table(path).to_pylist()

@@ -10,7 +10,7 @@ import math
 import pytest
 
 import model
-from conftest import read_rows
+from model import read_rows
 from fleetpulse.plans import archive, charts, regional, reports
 
 UTC = dt.timezone.utc

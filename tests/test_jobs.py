@@ -9,7 +9,7 @@ import math
 import pytest
 
 import model
-from conftest import read_rows
+from model import read_rows
 from fleetpulse.plans import jobs
 from fleetpulse.schema import (
     AGGRESSIVE_TEXT,
