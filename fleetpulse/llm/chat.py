@@ -94,12 +94,12 @@ def format_windows(
     ).otherwise(F.lit(""))
     windows = windows.withColumn("repeated", repeated)
     lengths = F.transform("new", lambda x: F.length(x["line"]))
-    offset = lambda i: F.aggregate(F.slice(lengths, 1, i), F.length("repeated"), lambda total, n: total + n)
+    offset = lambda i: F.aggregate(F.slice(lengths, 1, i), F.length("repeated"), lambda total, n: total + n)
     spans = F.transform(
         "new",
         lambda x, i: F.when(x["target"], F.struct((offset(i) + x["head"]).alias("start"), (F.length(x["line"]) - x["head"] - len(END)).alias("length"))),
     )
-    total = lambda column: F.aggregate(F.transform(column, lambda x: x["cost"]), F.lit(0).cast("long"), lambda a, b: a + b)
+    total = lambda column: F.aggregate(F.transform(column, lambda x: x["cost"]), F.lit(0).cast("long"), lambda a, b: a + b)
     repeated_cost = F.when(F.col("window") > 0, F.coalesce("system.cost", F.lit(0)) + F.coalesce(total("earlier"), F.lit(0))).otherwise(F.lit(0))
     return windows.select(
         F.col("id").alias(id_col),

@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     linked to the smallest neighbour instead. The number of rounds grows with the logarithm of
     the longest chain. The links stay distributed; each round is stored in the checkpoint folder.
     """
-    ordered = lambda df: df.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    ordered = lambda df: df.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before = cut(ordered(links)), None
     while True:
         both = links.union(links.select("b", "a"))

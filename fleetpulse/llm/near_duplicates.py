@@ -165,7 +165,7 @@ def join_keys(docs: DataFrame, percent: int, boundary: int, often: np.ndarray, c
 
 def possible(a: str, b: str, percent: int) -> Column:
     """Whether the sets of rows ``a`` and ``b`` can be similar, given that they share this key first."""
-    c = lambda side, name: F.col(f"{side}.{name}")
+    c = lambda side, name: F.col(f"{side}.{name}")
     roles = ((c(a, "n") <= c(b, "n")) & c(a, "short") & c(b, "long")) | ((c(b, "n") <= c(a, "n")) & c(b, "short") & c(a, "long"))
     return roles & ((100 + percent) * F.least(c(a, "room"), c(b, "room")) >= percent * (c(a, "n") + c(b, "n")))
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import chat, decontamination, html_text, mixing, near_duplicates, packing, quality, token_counts, top_k, toxicity
+from fleetpulse.llm import chat, conversation_repair, decontamination, html_text, mixing, near_duplicates, packing, quality, token_counts, top_k, toxicity
 from fleetpulse.llm.labelled import held_out
 from fleetpulse.session import table
 
@@ -80,7 +83,7 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding, in steps of 1/1024."""
-    sound = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    sound = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     values = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
     vectors = spark.read.parquet(table(tables_dir, "embeddings")).where(F.forall("embedding", sound)).select(F.col("vec_id").alias("id"), values.alias("values"))
     found = top_k.top_k(vectors, vectors.where("id % 100 = 0"))
@@ -90,3 +93,51 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and other surroundings."""
     return html_text.extract_text(spark.read.parquet(table(tables_dir, "pages"))).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _repair_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per conversation from its edits, which come in order and in small parts."""
+    names = ["conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", "repaired_sha256"]
+
+    def row() -> list:
+        return [current, gaps, *faults.values(), illegal, cost, "".join(audit), digest.hexdigest()]
+
+    current, audit = None, None
+    for batch in batches:
+        done = []
+        for part in batch.to_pylist():
+            if audit is None or part["conv_id"] != current:
+                if audit is not None:
+                    done.append(row())
+                current, audit, digest, started = part["conv_id"], [], hashlib.sha256(), False
+                gaps = illegal = cost = 0
+                faults, turn, initial = {"blank": 0, "duplicate": 0, "truncated": 0}, None, None
+            for edit in part["edits"]:
+                audit.append(edit["edit"])
+                cost += conversation_repair.COSTS[edit["edit"]]
+                if edit["edit"] != conversation_repair.DELETE:
+                    digest.update((("\n" if started else "") + edit["role"] + ":" + edit["text"]).encode())
+                    started = True
+                    cost += conversation_repair.TRUNCATED * (edit["fault"] == "truncated")
+                if edit["edit"] != conversation_repair.INSERT:
+                    if edit["fault"]:
+                        faults[edit["fault"]] += 1
+                    if edit["turn"] is not None:
+                        gaps += 0 if turn is None else max(edit["turn"] - turn - 1, 0)
+                        turn = edit["turn"]
+                    illegal += initial is not None and initial + edit["old_role"][:1] not in ("su", "ua", "au")
+                    initial = edit["old_role"][:1]
+        if done:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in done])
+    if audit is not None:
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row()))])
+
+
+def repaired_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, what was wrong with its turns, the edits that repair it and a digest of the result."""
+    edit = F.struct("place", "step", "edit", F.col("turn").cast("long").alias("turn"), "old_role", "fault", "role", "text")
+    # Sixteen turns at a time, so that a long conversation comes in few rows and is never held whole.
+    edits = conversation_repair.repair_conversations(turns)
+    parts = edits.groupBy("conv_id", F.shiftright("place", 4).alias("part")).agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+    schema = "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, repaired_sha256 string"
+    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_repair_digests, schema)

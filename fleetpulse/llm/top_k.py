@@ -107,7 +107,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, slices: int = 2,
     same = F.row_number().over(Window.partitionBy("values").orderBy("id"))
     candidates = cut(vectors.withColumn("same", same).where(F.col("same") <= k + 1).drop("same"))
     queries = cut(queries)
-    largest = lambda df: df.agg(F.max(F.size("values")), F.max(F.array_max(F.transform("values", lambda x: F.abs(x)))), F.count("*")).first()
+    largest = lambda df: df.agg(F.max(F.size("values")), F.max(F.array_max(F.transform("values", lambda x: F.abs(x)))), F.count("*")).first()
     (width, high, _), (query_width, query_high, n) = largest(candidates), largest(queries)
     width = max(width or 1, query_width or 1)
     kind = "float64" if (high or 0) * (query_high or 0) * width < 1 << 53 else "int64"

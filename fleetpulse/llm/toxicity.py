@@ -24,7 +24,7 @@ INSULTS = (
     "asshole", "bastard", "bitch", "clown", "coward", "cretin", "degenerate", "disgusting", "dumbass", "filth",
     "fool", "idiot", "idiotic", "imbecile", "jerk", "loser", "moron", "moronic", "parasite", "pathetic",
     "pig", "scum", "scumbag", "shit", "stupid", "subhuman", "swine", "trash", "vermin", "worthless",
-)
+)
 #: Words near a term that show that it is reported rather than used.
 REPORTING = frozenset("said says saying wrote writes written called calling calls quote quoted quotes word words term terms phrase insult insults slur means meaning defined".split())
 #: Words around a hit that count as its context, on each side.

@@ -11,7 +11,7 @@ from fleetpulse.llm.queries import formatted_digests
 
 def conversations(df) -> dict:
     out = defaultdict(list)
-    key = lambda r: tuple((x is not None, x) for x in (r.turn, r.role or "", r.text or ""))
+    key = lambda r: tuple((x is not None, x) for x in (r.turn, r.role or "", r.text or ""))
     for r in sorted(df.collect(), key=key):
         out[r.conv_id].append((r.role or "", r.text or ""))
     return out

@@ -37,7 +37,7 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
 def invented(seed: int) -> dict[int, str | None]:
     """Made up: copies of every length and damage, chains, a shared passage, and odd texts."""
     rng = random.Random(seed)
-    word = lambda: "".join(rng.choice("abcdeé") for _ in range(3))
+    word = lambda: "".join(rng.choice("abcdeé") for _ in range(3))
     texts = [None, "", " \n", "one", "One", "a b c", "a b  C", "a b c d e", "a b c d e f", "a b c d e", "\x85 x", "\x85  X"]
     passage = [word() for _ in range(40)]
     for size in (6, 8, 9, 12, 15, 20, 30, 60, 150, 400):
