@@ -90,7 +90,7 @@ def test_a_new_checkpoint_adds_to_a_compacted_table(spark, tmp_path):
     from fleetpulse.streaming.state_table import read_state
 
     schema = "id string, timestamp timestamp, offset long, partition int, model string"
-    day = lambda n: datetime.datetime(2024, 1, n)
+    day = lambda n: datetime.datetime(2024, 1, n)
     table = f"{tmp_path}/table"
     for run, rows in enumerate([[("a", day(1), 1, 0, "x")], [("a", day(2), 2, 0, "y"), ("b", day(1), 3, 0, "z")]]):
         source = f"{tmp_path}/source{run}"
