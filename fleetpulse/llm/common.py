@@ -22,6 +22,14 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def number_rows(df: DataFrame, column: str) -> DataFrame:
     """``df`` with a number of its own for every row, which stays the same however often it is read.
 
@@ -30,11 +38,12 @@ def number_rows(df: DataFrame, column: str) -> DataFrame:
     """
     if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
         return cut(df.withColumn(column, F.monotonically_increasing_id()))
-    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
-    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
-    row = F.shiftleft("_number", 40) + F.col("_place")
-    return placed.join(F.broadcast(numbers), "_file").select(*(df[c] for c in df.columns), row.alias(column))
+    file, place, number = (free_name(df, name) for name in ("_file", "_place", "_number"))
+    placed = df.select("*", df.metadataColumn("_metadata")["file_path"].alias(file), df.metadataColumn("_metadata")["row_index"].alias(place))
+    files = sorted(r[0] for r in placed.select(file).distinct().collect())
+    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), f"{number} long, {file} string")
+    row = F.shiftleft(number, 40) + F.col(place)
+    return placed.join(F.broadcast(numbers), file).select(*(df[c] for c in df.columns), row.alias(column))
 
 
 def n_words(text: str) -> Column:

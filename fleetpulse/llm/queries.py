@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import chat, conversation_repair, decontamination, html_text, mixing, near_duplicates, packing, quality, token_counts, top_k, toxicity
+from fleetpulse.llm import chat, conversation_repair, decontamination, html_text, mixing, near_duplicates, packing, quality, secret_scan, token_counts, top_k, toxicity
 from fleetpulse.llm.labelled import held_out
-from fleetpulse.session import table
+from fleetpulse.session import scratch_dir, table
 
 
 def tokenizer_file(name: str) -> str:
@@ -141,3 +141,12 @@ def repaired_digests(turns: DataFrame) -> DataFrame:
     parts = edits.groupBy("conv_id", F.shiftright("place", 4).alias("part")).agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     schema = "conv_id long, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, repaired_sha256 string"
     return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_repair_digests, schema)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each kind, where, and a digest of the places."""
+    docs = spark.read.parquet(table(tables_dir, "documents"))
+    found = secret_scan.scan_versions(docs, f"{scratch_dir(spark, 'secrets')}/ledger")
+    count = lambda rule: F.size(F.filter("spans", lambda x: x["rule"] == rule)).cast("long").alias(f"n_{rule}")
+    spans = F.array_join(F.transform("spans", lambda x: F.concat_ws(":", x["rule"], x["start"], x["end"])), ",")
+    return found.select("doc_id", *(count(r.name) for r in secret_scan.RULES), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
