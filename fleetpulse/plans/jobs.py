@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators.alerts import with_driver_alerts
 from fleetpulse.operators.decode import decode_telemetry as decode_records
-from fleetpulse.operators.decode import decoded, quarantine
+from fleetpulse.operators.decode import decoded, quarantine, require_fields
 from fleetpulse.operators.extract import extract_inputs, with_extract
 from fleetpulse.operators.messages import car_analysis_messages, fan_out_messages
-from fleetpulse.operators.recommendations import recommendation_columns, with_recommendations
+from fleetpulse.operators.recommendations import low_range, recommendation_columns, with_recommendations
 from fleetpulse.schema import (
     ALERT_COLUMNS,
     ALERT_INPUTS,
@@ -116,3 +116,12 @@ def fleet_messages(spark: SparkSession, tables_dir: str, region: str = "eu") ->
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that do not decode, with the reason, kept as received."""
     return quarantine(car_feed(spark, tables_dir))
+
+
+def low_range_records(wire: DataFrame) -> DataFrame:
+    """Records, each log position once, whose car needs fuel soon and says where it is.
+
+    They are valid for the recommendations and for the eu extract."""
+    inputs = list(dict.fromkeys([*extract_inputs("eu"), *RECOMMENDATION_INPUTS]))
+    rows = require_fields(decoded(wire, inputs), inputs).where(low_range())
+    return rows.select("partition", "offset", "id", "fuel", "lat", "lon", "estimatedRange").dropDuplicates(["partition", "offset"])
