@@ -181,14 +181,17 @@ def replay_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_by_record_time(lines: DataFrame) -> DataFrame:
+    """Lines that are objects with a numeric timestamp, with ``bucket`` as the hour of that time
+    (yyyy-MM-dd--HH, UTC). Texts and other columns stay unchanged."""
+    parsed = parse_lines(lines).where(F.col("line_status").isin("ok", "no_payload") & F.col("ts_ms").isNotNull())
+    others = [c for c in lines.columns if c not in ("value", "bucket")]
+    return parsed.select("value", hour_bucket(F.timestamp_millis("ts_ms")).alias("bucket"), *others)
+
+
 def rebucket_by_record_time(lines: DataFrame) -> DataFrame:
-    """Distinct line texts that are objects with a numeric timestamp, filed under the hour of
-    their record time (``bucket`` yyyy-MM-dd--HH, UTC); the text stays unchanged."""
-    distinct = lines.select("value").dropDuplicates(["value"])
-    parsed = parse_lines(distinct).where(
-        F.col("line_status").isin("ok", "no_payload") & F.col("ts_ms").isNotNull()
-    )
-    return parsed.select("value", hour_bucket(F.timestamp_millis("ts_ms")).alias("bucket"))
+    """Distinct line texts filed by :func:`file_by_record_time`."""
+    return file_by_record_time(lines.select("value").dropDuplicates(["value"]))
 
 
 def reject_report(lines: DataFrame) -> DataFrame:
@@ -209,6 +212,7 @@ __all__ = [
     "archive_line",
     "archive_to_wire",
     "parse_lines",
+    "file_by_record_time",
     "rebucket_by_record_time",
     "reject_report",
     "replay_records",

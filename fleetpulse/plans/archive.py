@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ from fleetpulse.schema import (
     RECOMMENDATION_COLUMNS,
     RECOMMENDATION_INPUTS,
 )
-from fleetpulse.session import table
+from fleetpulse.session import stored, table
+from fleetpulse.sources.archive_folders import COMPACTED, live_buckets, live_files, newest_listing, publish_listing, read_folders
 from fleetpulse.sources.topic import read_archive
-from fleetpulse.streaming.state_table import committed_versions
 
 
 def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,27 +90,52 @@ def archive_daily_records_chart(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def compact_archive(spark: SparkSession, source: str, target_root: str) -> str:
-    """Write the compacted archive as text under ``<target_root>/v=<n>/bucket=<hour>``.
+def compact_archive(spark: SparkSession, root: str, first_bucket: str | None = None, last_bucket: str | None = None) -> DataFrame:
+    """Compact the folders of a text archive from ``first_bucket`` to ``last_bucket``, in one step.
+
+    Each distinct line that is a record with a time goes, once and unchanged, to the folder of
+    that hour. Other lines of the range leave the archive. Lines whose hour is outside the range
+    join the lines there, unless the same text is present. Folders that would stay the same are
+    not written again. ``None`` leaves an end of the range open.
 
-    Each run writes a complete new version next to the previous ones; Spark's job commit
-    marks it with ``_SUCCESS`` and readers take the newest committed version, so the
-    compacted period is replaced in one step and a failed run leaves the old one in place.
-    Returns the folder written.
+    Returns one row per folder that kept a line: bucket, lines and bytes it holds now, and
+    moved, the lines that came from other folders. See :mod:`fleetpulse.sources.archive_folders`
+    for how readers see the change.
     """
-    lines = lake.rebucket_by_record_time(read_archive(spark, source))
-    versions = committed_versions(spark, target_root)
-    folder = f"{target_root}/v={(versions[-1] + 1) if versions else 1}"
-    # Range partitioning on (bucket, line hash) keeps small buckets together in one task
-    # and splits a bucket that holds much of the archive across several.
-    clustered = lines.repartitionByRange("bucket", F.xxhash64("value"))
-    clustered.write.mode("overwrite").partitionBy("bucket").text(folder)
-    return folder
-
-
-def read_compacted(spark: SparkSession, target_root: str) -> DataFrame:
-    """The newest committed compacted archive as ``(value, bucket)`` lines."""
-    versions = committed_versions(spark, target_root)
-    if not versions:
-        raise FileNotFoundError(f"no committed compacted archive at {target_root}")
-    return read_archive(spark, f"{target_root}/v={versions[-1]}")
+    inside = lambda bucket: (first_bucket or "") <= bucket and (last_bucket is None or bucket <= last_bucket)
+    number, listing = newest_listing(spark, root)
+    live = {name: live_files(spark, root, name) for name in live_buckets(spark, root) if inside(name)}
+    size = [F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("bytes")]
+    by_bucket = lambda df, *more: {r.bucket: r for r in df.groupBy("bucket").agg(*size, *more).collect()}
+
+    old = read_folders(spark, root, inside)
+    filed = lake.file_by_record_time(old.withColumnRenamed("bucket", "old")).groupBy("bucket", "value")
+    kept = filed.agg(F.max((F.col("old") == F.col("bucket")).cast("int")).alias("held")).transform(stored)
+    before, after = by_bucket(old), by_bucket(kept, F.sum("held").alias("held"))
+    outside = [b for b in after if not inside(b)]
+    there = read_folders(spark, root, set(outside).__contains__)
+    new = kept.where(F.col("bucket").isin(outside)).join(there, ["bucket", "value"], "left_anti").transform(stored)
+    there, added = by_bucket(there), by_bucket(new)
+
+    same = lambda b: b in before and b in after and before[b].lines == after[b].lines == after[b].held
+    changed = [b for b in {*before, *after} if inside(b) and not same(b)]
+    if changed or added:
+        run = f"{COMPACTED}/run-{uuid.uuid4().hex}"
+        lines = kept.where(F.col("bucket").isin(changed)).select("value", "bucket").union(new.select("value", "bucket"))
+        # Small buckets stay together in one task; one that holds much of the archive is split.
+        lines.repartitionByRange("bucket", F.xxhash64("value")).write.partitionBy("bucket").text(f"{root}/{run}")
+        for bucket in changed:
+            listing["folders"][bucket] = [f"{run}/bucket={bucket}"] if bucket in after else []
+            listing["replaced"][bucket] = live.get(bucket, [])
+        for bucket in added:
+            listing["folders"].setdefault(bucket, []).append(f"{run}/bucket={bucket}")
+        publish_listing(spark, root, number + 1, listing)
+
+    rows = []
+    for bucket, r in after.items():
+        if inside(bucket):
+            rows.append((bucket, r.lines, r.bytes, r.lines - r.held))
+        else:
+            parts = [x[bucket] for x in (there, added) if bucket in x]
+            rows.append((bucket, sum(x.lines for x in parts), sum(x.bytes for x in parts), added[bucket].lines if bucket in added else 0))
+    return spark.createDataFrame(sorted(rows), "bucket string, lines long, bytes long, moved long")

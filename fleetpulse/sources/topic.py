@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.schema import ARCHIVE_SCHEMA, WIRE_COLUMNS, WIRE_SCHEMA
+from fleetpulse.sources.archive_folders import read_folders
 
 KAFKA_PREFIX = "kafka://"
 #: Log positions whose archive lines a backfill keeps together.
@@ -118,14 +119,16 @@ def read_archive(spark: SparkSession, source: str, stream: bool = False) -> Data
     """Archive lines as stored: ``value`` (one text line) and ``bucket`` (its hourly folder).
 
     ``source`` is a Parquet table of lines, or an archive directory of text files under
-    ``bucket=<yyyy-MM-dd--HH>`` folders as :func:`write_archive` leaves them.
+    ``bucket=<yyyy-MM-dd--HH>`` folders as :func:`write_archive` leaves them, compacted or not.
+    A stream follows only the files that :func:`write_archive` writes.
     """
     if is_file(spark, source) or source.endswith(".parquet"):
         if stream:
             return _stream_parquet(spark, source, ARCHIVE_SCHEMA, None)
         return balance(spark.read.schema(ARCHIVE_SCHEMA).parquet(source))
-    reader = spark.readStream if stream else spark.read
-    return reader.format("text").load(source).select("value", F.col("bucket").cast("string"))
+    if not stream:
+        return read_folders(spark, source)
+    return spark.readStream.format("text").load(source).select("value", F.col("bucket").cast("string"))
 
 
 def write_messages(messages: DataFrame, sink: str, checkpoint: str | None = None, **trigger):
