@@ -68,6 +68,8 @@ PAYLOAD_FIELDS: list[tuple[str, str]] = [
 PAYLOAD_NAMES = [name for name, _ in PAYLOAD_FIELDS]
 FIELD_KIND = dict(PAYLOAD_FIELDS)
 
+SQL_TYPES = {TEXT: "string", FLOAT: "float", FLAG: "boolean"}
+
 HEALTH_FIELDS = [
     "breaksHealth",
     "engineHealth",

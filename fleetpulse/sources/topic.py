@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists; an error if that is not possible."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-directories of ``path``; empty when it does not exist."""
     fs, hpath = _hadoop_path(spark, path)
@@ -46,6 +52,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored Parquet table; without rows if nothing has been written yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _kafka_parts(source: str) -> tuple[str, str]:
     servers, _, topic = source[len(KAFKA_PREFIX) :].partition("/")
     return servers, topic
@@ -56,6 +67,7 @@ def read_topic(
     source: str,
     stream: bool = False,
     batch_limit: int | None = None,
+    topic: str | None = None,
 ) -> DataFrame:
     """Wire records of a topic, unchanged: key, value, topic, partition, offset, timestamp,
     timestampType.
@@ -64,6 +76,7 @@ def read_topic(
     stream it starts from the earliest record on a first run and from the checkpoint after.
     ``batch_limit`` is the most that one micro-batch reads, in records of a Kafka topic or
     files of a table, so that a backlog is worked off in batches that fit the cluster.
+    ``topic`` picks the rows of one topic from a table that may hold several.
     """
     if source.startswith(KAFKA_PREFIX):
         servers, topic = _kafka_parts(source)
@@ -77,9 +90,10 @@ def read_topic(
         if stream and batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return reader.load().select(*WIRE_COLUMNS)
+    wanted = F.lit(True) if topic is None else F.col("topic") == topic
     if not stream:
-        return balance(spark.read.schema(WIRE_SCHEMA).parquet(source).select(*WIRE_COLUMNS))
-    return _stream_parquet(spark, source, WIRE_SCHEMA, batch_limit).select(*WIRE_COLUMNS)
+        return balance(spark.read.schema(WIRE_SCHEMA).parquet(source).select(*WIRE_COLUMNS)).where(wanted)
+    return _stream_parquet(spark, source, WIRE_SCHEMA, batch_limit).select(*WIRE_COLUMNS).where(wanted)
 
 
 def balance(df: DataFrame) -> DataFrame:

@@ -5,14 +5,26 @@ from __future__ import annotations
 import collections
 import uuid
 
+import model
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.messages import fan_out_messages
 from fleetpulse.plans import archive, jobs, regional, reports, streams
 from fleetpulse.session import checkpoint_root
 from fleetpulse.sources.topic import read_topic
-from fleetpulse.streaming.jobs import alert_stream
+from fleetpulse.schema import FIELD_KIND, SQL_TYPES
+from fleetpulse.streaming.jobs import (
+    EXTRACT_VALUES,
+    alert_stream,
+    latest_status_stream,
+    merge_status,
+    read_refused,
+    read_status,
+    refusal_stream,
+    run_pipeline,
+)
 
 
 def _bag(rows):
@@ -70,15 +82,17 @@ def test_regional_status_stream_equals_batch(spark, sf01):
 
 
 def test_windowed_counts_equal_batch_windows(spark, sf01):
-    got = {r["window_start"]: r["records"] for r in streams.windowed_alert_counts_stream(spark, sf01).collect()}
-    rows = jobs.alert_rows(jobs.car_feed(spark, sf01))
-    want = {
-        r["s"]: r["n"]
-        for r in rows.groupBy(F.window("timestamp", "15 minutes").start.alias("s"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
-    }
-    assert got == want
+    warnings = ["druggedWarning", "sleepyWarning", "aggressiveWarning", "airWarning"]
+    want = collections.defaultdict(lambda: [0] * 5)
+    for r in jobs.alert_rows(jobs.car_feed(spark, sf01)).select(F.unix_seconds("timestamp").alias("s"), *warnings).collect():
+        counts = want[r.s // 900 * 900]
+        counts[0] += 1
+        for i, name in enumerate(warnings, 1):
+            counts[i] += r[name] is not None
+    got = streams.windowed_alert_counts_stream(spark, sf01)
+    got = got.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"), "records", "drugged", "sleepy", "aggressive", "air").collect()
+    assert {r[0]: list(r[2:]) for r in got} == want
+    assert all(r[1] == r[0] + 900 for r in got) and len(got) == len(want)
 
 
 def test_live_model_mix_equals_count_by_model(spark, sf01):
@@ -124,8 +138,6 @@ def test_dedup_stream_equals_batch(spark, sf01):
 
 
 def test_pipeline_resumes_without_loss_or_repeats(spark, sf01):
-    from fleetpulse.streaming.jobs import run_pipeline
-
     work = f"{checkpoint_root(spark)}/pipeline-{uuid.uuid4().hex}"
     wire = read_topic(spark, f"{sf01}/car_feed.parquet")
     cut = wire.approxQuantile("offset", [0.5], 0.0)[0]
@@ -172,3 +184,87 @@ def test_configured_run_accounts_for_every_record(spark, odd):
     for name, (target, rows) in want.items():
         n = rows.count()
         assert tuple(got[name]) == (name, target, read, n, read - n)
+
+
+def halves(spark, tables, work):
+    """The car topic in two folders, half of the offsets each; the first half is written again in the second."""
+    wire = read_topic(spark, f"{tables}/car_feed.parquet")
+    middle = wire.approxQuantile("offset", [0.5], 0.0)[0]
+    first = wire.where(F.col("offset") <= middle)
+    return [first, wire.where(F.col("offset") > middle).union(first.limit(100))]
+
+
+def test_status_survives_a_restart_and_a_new_checkpoint(spark, odd, tmp_path):
+    table, source = f"{tmp_path}/table", f"{tmp_path}/source"
+    for i, part in enumerate(halves(spark, odd, tmp_path)):
+        part.write.parquet(f"{source}/part={i}")
+        latest_status_stream(spark, source, table, f"{tmp_path}/checkpoint").awaitTermination()
+    want = _bag(map(str, reports.latest_vehicle_status(spark, odd).collect()))
+    assert _bag(map(str, read_status(spark, table, ["id"]).collect())) == want
+    latest_status_stream(spark, source, table, f"{tmp_path}/new").awaitTermination()
+    assert _bag(map(str, read_status(spark, table, ["id"]).collect())) == want
+
+
+def test_late_rows_and_ties_in_merged_status(spark, tmp_path):
+    # Made up: a late record, one with a higher offset and one with a higher partition at the same time.
+    times = [(2, 5, 0, "first"), (1, 9, 0, "late"), (2, 6, 0, "offset"), (2, 6, 1, "partition"), (2, 6, 0, "again")]
+    for seconds, offset, partition, model in times:
+        fields = [f"CAST(NULL AS {SQL_TYPES[FIELD_KIND[c]]}) AS {c}" for c in EXTRACT_VALUES if c != "model"]
+        row = spark.range(1).selectExpr("'a' AS id", f"timestamp_seconds({seconds}) AS timestamp", f"{offset}L AS offset", f"{partition} AS partition", f"'{model}' AS model", *fields)
+        merge_status(row, f"{tmp_path}/status", ["id"])
+    assert [r.model for r in read_status(spark, f"{tmp_path}/status", ["id"]).collect()] == ["partition"]
+
+
+def refusals(rows) -> dict:
+    """Per log position, what each output lacks, by a plain reading of the records."""
+    out = {}
+    eu = ["consumptionKm", "co2Km", "geoChip", *model.HEALTH, "model", "fuel", "lat", "lon"]
+    for r in rows:
+        status, fields = model.decode(r["value"])
+        text = None if r["value"] is None else bytes(r["value"]).decode("utf-8", "replace").strip(" \t\r\n")
+        refusing = ["archive"] if status == "null_value" or (status == "not_object" and text not in ("", "null")) else []
+        lacking = set()
+        for name, needed in (("extract", eu), ("alerts", model.ALERT_INPUTS), ("recommendations", model.RECO_INPUTS)):
+            missing = {f for f in needed if status == "ok" and fields.get(f) is None}
+            lacking |= missing
+            refusing += [name] if status != "ok" or missing else []
+        if refusing:
+            reason = "incomplete" if status == "ok" else status
+            out[r["partition"], r["offset"]] = (fields["id"] if status == "ok" else None, reason, refusing, sorted(lacking), r["key"], r["value"])
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_refused_records_are_kept_once(spark, request, tmp_path, folder):
+    tables, source = request.getfixturevalue(folder), f"{tmp_path}/source"
+    for i, part in enumerate(halves(spark, tables, tmp_path)):
+        part.write.parquet(f"{source}/part={i}")
+        for query in refusal_stream(spark, source, f"{tmp_path}/out", f"{tmp_path}/checkpoints"):
+            query.awaitTermination()
+    rows = read_refused(spark, f"{tmp_path}/out").collect()
+    found = {(r.partition, r.offset): (r.id, r.reason, r.outputs, r.fields, r.key, r.value) for r in rows}
+    assert len(found) == len(rows)
+    assert found == refusals(model.read_rows(f"{tables}/car_feed.parquet"))
+    if folder == "odd":
+        sent = spark.read.parquet(f"{tmp_path}/out/messages").select("topic", "key", "value")
+        assert sent.count() == fan_out_messages(spark.read.parquet(source)).count()
+
+
+def test_settings_are_checked_before_any_output(spark, odd, tmp_path):
+    out, feed = f"{tmp_path}/out", f"{odd}/car_feed.parquet"
+    run = lambda source=feed, **settings: run_pipeline(spark, source, out, f"{tmp_path}/checkpoints", **settings)
+    for settings, name in [({"region": ""}, "region"), ({"extract_topic": "a/b"}, "a/b"), ({"analysis_topic": "car"}, "input"), ({"batch_limit": 0}, "batch_limit"), ({"archive_root": "kafka://b/t"}, "archive_root")]:
+        with pytest.raises(ValueError, match=name):
+            run(**settings)
+    with pytest.raises(FileNotFoundError):
+        run(source=f"{tmp_path}/missing")
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_runs_without_records(spark, odd, tmp_path):
+    read_topic(spark, f"{odd}/car_feed.parquet").limit(0).write.parquet(f"{tmp_path}/car_feed.parquet")
+    for query in (streams.fleet_stream_job, streams.stream_latest_status, streams.windowed_alert_counts_stream, streams.live_model_mix_stream, streams.live_reject_job):
+        assert query(spark, str(tmp_path)).collect() == []
+    assert [r.written for r in streams.configured_fleet_run(spark, str(tmp_path)).collect()] == [0] * 4
+    other = streams.configured_fleet_run(spark, odd, car_topic="other").collect()
+    assert [(r.records_in, r.written) for r in other] == [(0, 0)] * 4
