@@ -28,6 +28,25 @@ def member_is_structured(text: Column, name: str, member: Column) -> Column:
     )
 
 
+def member_is_bare(text: Column, name: str, member: Column) -> Column:
+    """True when member ``name`` of the JSON object ``text`` is a number, true or false, not a string.
+
+    ``member`` is that member parsed to text; the object is parsed again only if it looks like one."""
+    read = lambda kind: F.from_json(text, f"struct<`{name}`: {kind}>")[name].isNotNull()
+    return (
+        F.when(member.rlike(r"^-?[0-9]"), read("double"))
+        .when(member.isin("true", "false"), read("boolean"))
+        .otherwise(F.lit(False))
+    )
+
+
+def member_as_json(text: Column, name: str, member: Column) -> Column:
+    """A member parsed to text, as JSON text again: strings get their quotes back."""
+    quoted = F.to_json(F.array(member))
+    kept = member_is_structured(text, name, member) | member_is_bare(text, name, member)
+    return F.when(member.isNull() | kept, member).otherwise(F.substring(quoted, F.lit(2), F.length(quoted) - 2))
+
+
 def finite(c: Column) -> Column:
     """True when a float is neither null, NaN nor infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))

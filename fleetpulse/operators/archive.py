@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.coerce import member_is_structured
+from fleetpulse.functions.coerce import member_as_json, member_is_bare, member_is_structured
 from fleetpulse.functions.timefmt import hour_bucket
 from fleetpulse.operators.decode import SPACE, is_blank, is_one_object, parse_members, utf8_text
 
@@ -70,7 +70,7 @@ def left_out(wire: DataFrame) -> DataFrame:
 
 
 _TYPED_LINE = (
-    "struct<`timestamp`: double, `offset`: double, `topic`: string, `key`: string, "
+    "struct<`timestamp`: double, `offset`: bigint, `topic`: string, `key`: string, "
     "`value`: string, `_malformed`: string>"
 )
 
@@ -80,8 +80,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``line_status`` is ``empty`` (empty or white space), ``broken`` (not one JSON object),
     ``no_payload`` (an object without a ``value`` object) or ``ok``. Members: ``ts_ms``
-    and ``offset`` (null unless the member is a JSON number), ``topic``, ``key`` and
-    ``payload`` (the value object as JSON text).
+    (null unless the member is a number), ``offset`` (null unless it is a whole number),
+    ``topic`` (null unless it is a string), ``key`` and ``payload`` (the value as JSON text).
 
     The line is parsed once with numeric members typed. Only a line that parse rejects
     is parsed again with every member as text, to tell a torn line from an object whose
@@ -115,7 +115,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     stored_ok = (stored != "") & F.when(
         stored.rlike(r"\}\s*,"), F.coalesce(last_member == "value", F.lit(False))
     ).otherwise(F.lit(True))
-    payload_text = F.when(value_is_object & stored_ok, stored).otherwise(reprinted)
+    payload_text = F.when(value_is_object, F.when(stored_ok, stored).otherwise(reprinted)).otherwise(member_as_json(text, "value", reprinted))
+    topic = member("topic")
+    is_string = ~member_is_bare(text, "topic", topic) & ~member_is_structured(text, "topic", topic)
     status = (
         F.when(F.trim(text, F.lit(SPACE)) == "", F.lit("empty"))
         .when(~one_object, F.lit("broken"))
@@ -130,8 +132,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 F.struct(
                     status.alias("line_status"),
                     F.when(numeric, typed["timestamp"]).cast("bigint").alias("ts_ms"),
-                    member("topic").alias("topic"),
-                    F.when(numeric, typed["offset"]).cast("bigint").alias("offset"),
+                    F.when(is_string, topic).alias("topic"),
+                    F.when(numeric, typed["offset"]).alias("offset"),
                     member("key").alias("key"),
                     payload_text.alias("payload"),
                 )

@@ -65,14 +65,21 @@ def wrapped_sql(text: str, names: list[str]) -> str:
     return f"""from_json(concat('{{"_payload":[', {text}, '],"_closed":1}}'), '{ddl}', {options})"""
 
 
-def one_object_sql(parsed: str) -> str:
-    """Whether the text behind ``parsed`` (see :func:`wrapped_sql`) is exactly one JSON object."""
-    return f"coalesce({parsed}.`{MALFORMED}` IS NULL AND size({parsed}._payload) = 1 AND get({parsed}._payload, 0) IS NOT NULL AND {parsed}._closed = 1, false)"
+def one_object_sql(parsed: str, text: str) -> str:
+    """Whether ``text``, parsed as ``parsed`` (see :func:`wrapped_sql`), is exactly one JSON object.
+
+    A text that closes the list and opens another one could pass that parse. It has a bracket
+    after its first closing brace; only such texts are parsed again, as a plain member.
+    """
+    member = f"""from_json(concat('{{"_payload":', {text}, '}}'), 'struct<_payload: map<string, string>, `{MALFORMED}`: string>', map('columnNameOfCorruptRecord', '{MALFORMED}'))"""
+    plain = f"element_at(transform(array({member}), m -> m.`{MALFORMED}` IS NULL AND m._payload IS NOT NULL), 1)"
+    listed = f"{parsed}.`{MALFORMED}` IS NULL AND size({parsed}._payload) = 1 AND get({parsed}._payload, 0) IS NOT NULL AND {parsed}._closed = 1"
+    return f"coalesce({listed} AND CASE WHEN locate(']', {text}, locate('}}', {text}) + 1) > 0 THEN {plain} ELSE true END, false)"
 
 
 def is_one_object(text: str) -> Column:
     """True when a text column is exactly one JSON object, allowing surrounding white space."""
-    return F.expr(f"element_at(transform(array({wrapped_sql(text, [])}), p -> {one_object_sql('p')}), 1)")
+    return F.expr(f"element_at(transform(array({wrapped_sql(text, [])}), p -> {one_object_sql('p', text)}), 1)")
 
 
 def is_blank(text: Column) -> Column:
@@ -100,7 +107,7 @@ def parse_telemetry(wire: DataFrame, names: list[str] | None = None) -> DataFram
     }
     status = (
         f"CASE WHEN `value` IS NULL THEN '{STATUS_NULL}' "
-        f"WHEN NOT {one_object_sql('_parsed')} THEN '{STATUS_NOT_OBJECT}' "
+        f"WHEN NOT {one_object_sql('_parsed', '_text')} THEN '{STATUS_NOT_OBJECT}' "
         f"WHEN {typed['id']} IS NULL THEN '{STATUS_NO_ID}' ELSE '{STATUS_OK}' END"
     )
     fields = ", ".join([f"{status} AS status", *[f"{typed[n]} AS `{n}`" for n in wanted]])

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.timefmt import hour_bucket
-from fleetpulse.operators.archive import archive_envelope
+from fleetpulse.operators.archive import archive_envelope, archive_to_wire
 from fleetpulse.operators.decode import parse_telemetry
 
 # Made up: objects with white space around them, and damaged or doubled ones.
@@ -16,6 +16,7 @@ TEXTS = {
     '{"id":"a"}': "ok", '{"id":"a"}\n': "ok", '\t{"id":\n"a"} \r\n': "ok", '{"id":"}],[{"}': "ok", '{"id":"a","temperatureInside":NaN}': "ok",
     "{}": "no_id", '{"id":"c"} {"id":"d"}': "not_object", '{"id":"e"} junk}': "not_object", '{"id":"f"}}': "not_object", "{'id':'k'}": "not_object",
     '{"id":"g"}],[{"id":"h"}': "not_object", '{"id":"g"},"x":{"id":"h"}': "not_object", '[{"id":"i"}]': "not_object", "5": "not_object", '"x"': "not_object",
+    '{"id":"l"}],"x":[{"id":"m"}': "not_object", '{"id":"n"}],"_payload":[{"id":"o"}': "not_object", '{"a":{},"id":"p","b":[{},[1]]}': "ok",
     "": "not_object", "\t\n": "not_object", "null\n": "not_object", '{"id":"j"': "not_object",
 }
 
@@ -32,6 +33,21 @@ def test_one_object(spark):
     assert all(json.loads(line) and "\n" not in line for line in lines.values())
 
 
+def test_lines_as_records(spark):
+    # Made up: members of unusual types and sizes.
+    head = '{"timestamp":1000,"topic":"car","offset":'
+    lines = {
+        head + "9007199254740993}": (9007199254740993, None), head + '1,"value":"abc"}': (1, '"abc"'), head + '2,"value":"5"}': (2, '"5"'),
+        head + '3,"value":5.5}': (3, "5.5"), head + '4,"value":true}': (4, "true"), head + '5,"value":"true"}': (5, '"true"'),
+        head + '6,"value":[1,"a"]}': (6, '[1,"a"]'), head + '7,"value":"[1]\\n"}': (7, '"[1]\\n"'), head + '8,"value":{"a":1}}': (8, '{"a":1}'),
+        head + '"9"}': None, '{"timestamp":1000,"topic":5,"offset":10}': None, '{"timestamp":1000,"topic":true,"offset":11}': None,
+        '{"timestamp":1000,"topic":{"a":1},"offset":12}': None, '{"timestamp":1000,"topic":"13","offset":13}': (13, None),
+    }
+    stored = spark.createDataFrame([(line, "2024-05-01--00") for line in lines], "value string, bucket string")
+    found = {r.offset: r.payload for r in archive_to_wire(stored).collect()}
+    assert found == dict(x for x in lines.values() if x)
+
+
 def test_utc_hours_across_the_end_of_summer_time(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
