@@ -178,13 +178,10 @@ def alert_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array(*[F.when(F.col(c).isNotNull(), F.lit(c)) for c in ALERT_COLUMNS])
     )
     rows = rows.select("id", "timestamp", "partition", "offset", F.sort_array(names).alias("warnings"))
-    paired = changes(rows, "warnings", ["timestamp", "partition", "offset"])
+    paired = changes(rows, "warnings", ["timestamp", "partition", "offset"], only_changes=True)
     empty = F.array().cast("array<string>")
     previous = F.coalesce(F.col("previous"), empty)
-    emit = F.when(F.col("previous").isNull(), F.size("warnings") > 0).otherwise(
-        F.col("warnings") != F.col("previous")
-    )
-    return paired.where(emit).select(
+    return paired.where(F.col("previous").isNotNull() | (F.size("warnings") > 0)).select(
         "id", F.col("timestamp").alias("ts"), "partition", "offset", "warnings",
         previous.alias("previous"),
     )
