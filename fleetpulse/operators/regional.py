@@ -23,15 +23,17 @@ def region_of(topic) -> F.Column:
     return F.substring_index(topic, ".", 1)
 
 
-def decode_regional(wire: DataFrame) -> DataFrame:
+def decode_regional(wire: DataFrame, once: bool = True) -> DataFrame:
     """One typed row per distinct log position whose value decodes (an object with an id).
 
+    ``once=False`` keeps repeated deliveries, for callers that they don't affect.
+
     Columns: region, partition, offset, timestamp, id and the 13 extract fields. Members
     under other names (an older producer's ``latitude``) are not read. The decode runs
     before the de-duplication, so only the small typed rows are shuffled.
     """
     typed = parse_telemetry(wire, ["id", *EXTRACT_VALUES]).where(F.col("status") == STATUS_OK)
-    return typed.dropDuplicates(["topic", "partition", "offset"]).select(
+    return (typed.dropDuplicates(["topic", "partition", "offset"]) if once else typed).select(
         region_of(F.col("topic")).alias("region"),
         "partition",
         "offset",

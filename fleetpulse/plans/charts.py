@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.timefmt import utc_hour
@@ -73,16 +73,18 @@ def hourly_records_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _model_mix(rows: DataFrame, region: F.Column, group: list[str]) -> DataFrame:
     """One model-count analysis message per group of ``rows`` (model, id, timestamp)."""
-    per_model = rows.groupBy(*group, "model").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_latest")
+    pairs = rows.groupBy(*group, "model", "id").agg(F.count(F.lit(1)).alias("_n"), F.max("timestamp").alias("_latest"))
+    # A vehicle that reported several models counts with the first.
+    counts = F.row_number().over(Window.partitionBy(*group, "id").orderBy("model")) == 1
+    per_model = pairs.withColumn("_counts", counts.cast("int")).groupBy(*group, "model").agg(
+        F.sum("_n").alias("_n"), F.max("_latest").alias("_latest"), F.sum("_counts").alias("_vehicles")
     )
-    vehicles = rows.groupBy(*group).agg(F.count_distinct("id").alias("_vehicles"))
-    folded = per_model.groupBy(*group).agg(
+    joined = per_model.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct(F.col("model").alias("x"), F.col("_n").alias("y")))).alias("_pairs"),
         F.sum("_n").alias("_records"),
         F.max("_latest").alias("_latest"),
+        F.sum("_vehicles").alias("_vehicles"),
     )
-    joined = folded.join(vehicles, group)
     results = F.create_map(
         F.lit("records"), F.col("_records").cast("string"),
         F.lit("vehicles"), F.col("_vehicles").cast("string"),

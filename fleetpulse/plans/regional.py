@@ -32,7 +32,7 @@ def regional_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regional_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest extract per region and vehicle."""
-    return latest_regional_status(regional_extract_decode(spark, tables_dir))
+    return latest_regional_status(decode_regional(region_extracts(spark, tables_dir), once=False))
 
 
 def regional_emissions_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

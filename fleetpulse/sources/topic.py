@@ -104,15 +104,8 @@ def balance(df: DataFrame) -> DataFrame:
     then also do all of the JSON decoding; a round-robin repartition of its raw rows is
     far cheaper than that decode.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD keep the scan as planned.
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def _stream_parquet(spark: SparkSession, source: str, schema, batch_limit: int | None):
