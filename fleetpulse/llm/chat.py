@@ -29,11 +29,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """A token for every four bytes, rounded up, and four for the turn's marks."""
-    return (F.ceil(F.octet_length(text) / 4) + 4).cast("long")
-
-
 def format_windows(
     turns: DataFrame,
     budget: int = 2048,
@@ -48,10 +43,11 @@ def format_windows(
 
     ``repeated_chars`` is the length of the part that earlier windows hold too. ``loss`` lists
     start and length, in characters of ``text``, of the new assistant texts. ``tokens`` gives
-    the tokens of a turn; by default they are estimated from its bytes.
+    the tokens of a formatted turn. By default every byte counts as one, the most that a
+    byte-level vocabulary can need, so no text in any script exceeds the budget.
 
-    A window stays within ``budget``, except that a turn is never cut: one that is longer than
-    half the room for new turns gets a window of its own. A leading system turn longer than a
+    A window stays within ``budget``, unless a single turn is longer: turns are never cut. One
+    that is longer than half the room for new turns gets a window of its own. A leading system turn longer than a
     quarter of the budget is not repeated. Null texts and roles count as empty. Turns come in
     the order of turn, role and text, nulls first; repeated rows stay. Other columns are ignored.
     """
@@ -60,13 +56,16 @@ def format_windows(
         F.col(turn_col).alias("turn"),
         F.coalesce(role_col, F.lit("")).alias("role"),
         F.coalesce(text_col, F.lit("")).alias("text"),
-        (estimated_tokens(F.coalesce(text_col, F.lit(""))) if tokens is None else tokens).alias("cost"),
+        (F.lit(None).cast("long") if tokens is None else tokens).alias("cost"),
     )
     order = Window.partitionBy("id").orderBy("turn", "role", "text")
     running = order.rowsBetween(Window.unboundedPreceding, 0)
     head = F.concat(F.lit(START), escape_role(F.col("role")), F.lit(BETWEEN))
+    line = F.concat(head, escape(F.col("text")), F.lit(END))
+    if tokens is None:
+        rows = rows.withColumn("cost", F.octet_length(line).cast("long"))
     rows = rows.select(
-        "id", "role", "cost", F.length(head).alias("head"), F.concat(head, escape(F.col("text")), F.lit(END)).alias("line"),
+        "id", "role", "cost", F.length(head).alias("head"), line.alias("line"),
         F.row_number().over(order).alias("place"), (F.sum("cost").over(running) - F.col("cost")).alias("before"),
     )
     by_place = Window.partitionBy("id").orderBy("place")
@@ -88,9 +87,14 @@ def format_windows(
     windows = rows.groupBy("id", "window").agg(
         F.sort_array(F.collect_list(turn)).alias("new"), F.first("earlier", True).alias("earlier"), F.first("system", True).alias("system")
     )
+    total = lambda column: F.aggregate(F.transform(column, lambda x: x["cost"]), F.lit(0).cast("long"), lambda a, b: a + b)
+    # A long turn leaves less room for what is repeated, or none.
+    windows = windows.withColumn("system", F.when(total("new") + F.col("system.cost") <= budget, F.col("system")))
+    with_system = total("new") + F.coalesce(F.col("system.cost"), F.lit(0))
+    windows = windows.withColumn("earlier", F.when(with_system + total("earlier") <= budget, F.col("earlier")))
     repeated = F.when(
         F.col("window") > 0,
-        F.concat(F.coalesce("system.line", F.lit("")), F.array_join(F.transform(F.array_sort("earlier"), lambda x: x["line"]), "")),
+        F.concat(F.coalesce("system.line", F.lit("")), F.coalesce(F.array_join(F.transform(F.array_sort("earlier"), lambda x: x["line"]), ""), F.lit(""))),
     ).otherwise(F.lit(""))
     windows = windows.withColumn("repeated", repeated)
     lengths = F.transform("new", lambda x: F.length(x["line"]))
@@ -99,7 +103,6 @@ def format_windows(
         "new",
         lambda x, i: F.when(x["target"], F.struct((offset(i) + x["head"]).alias("start"), (F.length(x["line"]) - x["head"] - len(END)).alias("length"))),
     )
-    total = lambda column: F.aggregate(F.transform(column, lambda x: x["cost"]), F.lit(0).cast("long"), lambda a, b: a + b)
     repeated_cost = F.when(F.col("window") > 0, F.coalesce("system.cost", F.lit(0)) + F.coalesce(total("earlier"), F.lit(0))).otherwise(F.lit(0))
     return windows.select(
         F.col("id").alias(id_col),

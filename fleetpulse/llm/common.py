@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.session import checkpoint_root
+from fleetpulse.session import checkpoint_root, scratch_dir
 
 #: A word is a run of characters other than space and the control characters tab to return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,6 +22,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def cut_to_table(df: DataFrame) -> DataFrame:
+    """Like :func:`cut`, as a compressed table, which is many times smaller for long frames of numbers."""
+    folder = scratch_dir(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores after it as it takes to differ from all columns."""
     taken = {c.lower() for c in df.columns}

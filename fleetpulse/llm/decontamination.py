@@ -22,6 +22,8 @@ Q = 8
 ITEMS_AT_ONCE = 8_000_000
 #: Bytes of document text searched together.
 BLOCK = 1 << 18
+#: Pairs of places with the same q-gram that are listed at once.
+PAIRS = 1 << 21
 
 
 def normal(text: str | None) -> bytes:
@@ -93,12 +95,18 @@ class Items:
         k = np.minimum(np.searchsorted(self.grams, g[at]), len(self.grams) - 1)
         hit = self.grams[k] == g[at]
         at, k = at[hit], k[hit]
-        n = self.count[k]
-        entry = np.repeat(self.first[k], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        item = self.item[entry]
-        diagonal = np.repeat(at, n) - self.place[entry] + len(data)  # never negative here
-        width = 2 * len(data) + 2
-        bands, shared = np.unique(item * width + diagonal // (self.most[item] + 1), return_counts=True)
+        n, width = self.count[k], 2 * len(data) + 2
+        bands, shared = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Repeated q-grams agree in very many places; these are added up slice by slice.
+        slices = np.searchsorted(np.cumsum(n), np.arange(0, n.sum(), PAIRS), "right")
+        for low, high in zip(slices, [*slices[1:], len(n)]):
+            some, first = n[low:high], self.first[k[low:high]]
+            entry = np.repeat(first - np.cumsum(some) + some, some) + np.arange(some.sum())
+            item = self.item[entry]
+            diagonal = np.repeat(at[low:high], some) - self.place[entry] + len(data)  # never negative here
+            new, counts = np.unique(item * width + diagonal // (self.most[item] + 1), return_counts=True)
+            bands, back = np.unique(np.concatenate([bands, new]), return_inverse=True)
+            shared = np.bincount(back, np.concatenate([shared, counts]), len(bands)).astype(np.int64)
         item = bands // width
         beside = np.minimum(np.searchsorted(bands, bands + 1), len(bands) - 1)
         both = shared + np.where(bands[beside] == bands + 1, shared[beside], 0)

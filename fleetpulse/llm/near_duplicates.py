@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import cut, keep_ids, small_batches
+from fleetpulse.llm.common import cut, cut_to_table, keep_ids, small_batches
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.shingles import Shingler, mix
 
@@ -186,11 +186,14 @@ def similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, n_shingles and component_id (the smallest id reachable by links) for every row.
 
-    Two documents are linked when 100 * common shingles >= ``percent`` * all shingles of both.
+    Two documents are linked when 100 * common shingles >= ``percent`` * all shingles of both;
+    ``percent`` must exceed 50, so that similar sets share two elements unless they are equal.
     Null and empty texts have no shingles and no links. Rows that share an id count as linked.
     Rows with a null id take part through other rows with the same set only. Other columns are
     ignored.
     """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50 and at most 100")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sizes = cut(set_digests(docs))
     classes = cut(sizes.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first")))
@@ -200,7 +203,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     keys = join_keys(firsts, percent, boundary, often, counts)
     row = F.struct("room", "n", "id", "short", "long")
     centres = keys.groupBy("key").agg(F.count("*").alias("size"), F.max(row).alias("centre")).where("size > 1")
-    lists = cut(keys.join(centres, "key"))
+    lists = cut_to_table(keys.join(centres, "key"))
 
     to_centre = lists.select(F.struct("id", "n", "room", "short", "long").alias("x"), F.col("centre").alias("y"))
     best = to_centre.where("x.id <> y.id").where(possible("x", "y", percent)).groupBy("x.id", F.col("y.id").alias("centre")).agg(F.count("*").alias("shared"))
@@ -210,7 +213,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     groups = connected_components(links)
     grouped = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("centre", "size")
     centre_groups = lists.select("key", F.col("centre.id").alias("id")).distinct().join(groups, "id", "left").select("key", F.coalesce("component", "id").alias("main"))
-    grouped = cut(grouped.join(centre_groups, "key"))
+    grouped = cut_to_table(grouped.join(centre_groups, "key"))
     strays = grouped.where("component <> main")
     pairs = strays.alias("x").join(grouped.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & possible("x", "y", percent))
     pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()

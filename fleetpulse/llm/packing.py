@@ -9,6 +9,8 @@ which a segment tree over the possible amounts of room finds in logarithmic time
 from __future__ import annotations
 
 import base64
+import functools
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: How the rank files' vocabulary cuts text into pieces before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for the library's pattern matching.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Tokens that a task gathers before it packs them, which bounds its memory.
 BLOCK_TOKENS = 4_000_000
 
@@ -35,11 +39,24 @@ class Encoder:
 
     def __init__(self, ranks: bytes, kind: str):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.tokens = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        self.ranks = {base64.b64decode(a): int(b) for a, b in pairs}
+        self.tokens = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
         self.kind = kind
 
+    @functools.cached_property
+    def whole(self) -> tiktoken.Encoding:
+        """Takes any text as one piece."""
+        return tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
     def encode(self, text: str | None, end_id: int) -> np.ndarray:
-        ids = self.tokens.encode_ordinary(text or "")
+        text, ids, at = text or "", [], 0
+        for space in LONG_SPACE.finditer(text):
+            # All of it is one piece, but for a last character that belongs to the following word.
+            end = space.end() - (space.end() < len(text))
+            ids += self.tokens.encode_ordinary(text[at : space.start()])
+            ids += self.whole.encode_ordinary(text[space.start() : end])
+            at = end
+        ids += self.tokens.encode_ordinary(text[at:])
         ids.append(end_id)
         return np.fromiter(ids, self.kind, len(ids))
 

@@ -153,7 +153,8 @@ class Severity:
         self.seen |= new
         if not (bad := words & self.hits.keys()):
             return 0.0
-        return sum(self.hits[m[0]] * self.context(lower, m) for m in WORDS.finditer(lower) if m[0] in bad)
+        found = list(WORDS.finditer(lower))
+        return sum(self.hits[m[0]] * self.context(lower, found, i) for i, m in enumerate(found) if m[0] in bad)
 
     def weight(self, word: str) -> float:
         """How much a word counts by its spelling; 0 for harmless ones."""
@@ -167,12 +168,12 @@ class Severity:
         return LIKE_STEM_WEIGHT ** stem[1] if stem and f"{word[: len(stem[0])]}*" not in self.harmless else 0.0
 
     @staticmethod
-    def context(text: str, hit: re.Match) -> float:
-        """1, or less where the hit stands in quotation marks or next to a reporting word."""
-        before, after = text[max(0, hit.start() - 60) : hit.start()], text[hit.end() : hit.end() + 60]
-        quoted = before[-1:] in OPEN and after[:1] in CLOSE if before and after else False
-        near = WORDS.findall(before)[-CONTEXT:] + WORDS.findall(after)[:CONTEXT]
-        return QUOTED_WEIGHT if quoted or REPORTING.intersection(near) else 1.0
+    def context(text: str, words: list[re.Match], at: int) -> float:
+        """1, or less where the word at ``at`` stands in quotation marks or near a reporting word."""
+        before, after = text[max(0, words[at].start() - 1) : words[at].start()], text[words[at].end() : words[at].end() + 1]
+        quoted = before and after and before in OPEN and after in CLOSE
+        near = (m[0] for m in words[max(0, at - CONTEXT) : at + CONTEXT + 1])
+        return QUOTED_WEIGHT if quoted or not REPORTING.isdisjoint(near) else 1.0
 
 
 def severities(docs: DataFrame, model: ToxicityModel, kind: str) -> DataFrame:
@@ -189,12 +190,12 @@ def severities(docs: DataFrame, model: ToxicityModel, kind: str) -> DataFrame:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, per_label: int = 4000, terms: tuple[str, ...] = INSULTS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+    docs: DataFrame, labels: DataFrame, per_label: int = 4000, terms: tuple[str, ...] = INSULTS, most_stems: int = 5000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> ToxicityModel:
     """Learn from at most ``per_label`` labelled documents each of label 1 (toxic) and 0 (clean).
 
     Beginnings of words, of 5 to 8 letters, that occur in at least 1 % of the toxic documents
-    (three at least), and 25 times as often there as in clean ones, are learned as abusive stems.
+    (three at least), and 25 times as often there as in clean ones, are learned as abusive stems, the ``most_stems`` most frequent ones at most.
     Words of clean documents that are only similar to one of ``terms`` or to a learned stem, and are not more
     frequent in toxic documents, are kept as harmless; so are such beginnings of words. The other half of the documents
     calibrates the score. Without labels the score follows the hits alone.
@@ -212,7 +213,7 @@ def fit_toxicity(
 
     starts = F.array_distinct(F.flatten(F.transform("words", lambda w: F.transform(F.sequence(F.least(F.length(w), F.lit(5)), F.least(F.length(w), F.lit(8))), lambda n: F.substring(w, F.lit(1), n)))))
     telling = counted(starts).where((F.length("word") >= 5) & (F.col("toxic") >= 3) & (toxic_share >= 0.01) & (toxic_share >= 25 * clean_share))
-    found = {r.word for r in telling.orderBy(F.desc("toxic"), "word").limit(5000).collect()} if count.get(0) else set()
+    found = {r.word for r in telling.orderBy(F.desc("toxic"), "word").limit(most_stems).collect()} if count.get(0) else set()
     stems = frozenset(x for x in found if not any(x[:n] in found for n in range(5, len(x))))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections import defaultdict
 
+import tiktoken
+
 from fleetpulse.llm.chat import format_windows, read_windows
+from fleetpulse.llm.packing import PATTERN
 from fleetpulse.llm.queries import formatted_digests
 
 
@@ -49,3 +53,13 @@ def test_windows_keep_to_the_budget_and_repeat_the_system_turn(spark):
         assert [tuple(t) for t in r.turns] == want[r.conv_id]
         assert r.targets == [b for a, b in want[r.conv_id] if a == "assistant"]
     assert format_windows(turns.limit(0)).collect() == []
+
+
+def test_no_script_exceeds_the_budget(spark, tokenizer_dir):
+    # Made up: turns in Chinese, of which a token often covers a single byte.
+    rows = [(1, i, ("user", "assistant")[i % 2], "漢字龘靐齉" * (i * 7 % 60)) for i in range(60)]
+    windows = format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(f"{tokenizer_dir}/byte_bpe_50k.tiktoken", "rb"))}
+    encoder = tiktoken.Encoding("check", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert len(windows) > 5
+    assert all(len(encoder.encode_ordinary(w.text)) <= w.n_tokens <= 2048 for w in windows)

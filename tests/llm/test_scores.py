@@ -91,3 +91,10 @@ def test_quotation_counts_less_than_abuse():
     assert severity('They used "moron" in court') < 0.5
     assert severity("Somebody called them a moron yesterday") < 0.5
     assert severity("A fine day") == severity(None) == 0
+
+
+def test_context_is_counted_in_words():
+    # Made up: two very long words between the reporting word and the insult.
+    severity = Severity(ToxicityModel(INSULTS))
+    long = f"called {'a' * 50} {'b' * 50} {INSULTS[0]}"
+    assert severity(long) < severity(long.replace("called", "praised")) == 1
