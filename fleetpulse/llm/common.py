@@ -25,7 +25,8 @@ def cut(df: DataFrame) -> DataFrame:
 def cut_to_table(df: DataFrame) -> DataFrame:
     """Like :func:`cut`, as a compressed table, which is many times smaller for long frames of numbers."""
     folder = scratch_dir(df.sparkSession, "step")
-    df.write.parquet(folder)
+    # Small row groups, since a task holds one in memory while it writes.
+    df.write.option("parquet.block.size", 16 << 20).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

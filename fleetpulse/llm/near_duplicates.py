@@ -70,7 +70,7 @@ def frequencies(docs: DataFrame, shingles: int) -> tuple[np.ndarray, np.ndarray,
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
-        for batch in small_batches(batches, 4000):
+        for batch in small_batches(batches, 2000):
             every = [(s >> np.uint64(32)).astype(np.uint32) for s in shingler(batch.column(0).to_pylist())]
             values, counts = np.unique(np.concatenate(every or [np.zeros(0, np.uint32)]), return_counts=True)
             at = np.searchsorted(values, (np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(ranges))
@@ -152,7 +152,7 @@ def join_keys(docs: DataFrame, percent: int, boundary: int, often: np.ndarray, c
                 place = np.arange(n - (as_long if n > boundary else as_short) + 1)
                 yield s[place], doc, n, n - place, place <= n - as_short, np.full(len(place), n > boundary)
 
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, 250):
             found = [k for doc, s in zip(batch.column(0).to_pylist(), shingler(batch.column(1).to_pylist()), strict=True) for k in keys(doc, s)]
             for part in [found] if found else []:
                 sizes = [len(k[0]) for k in part]
