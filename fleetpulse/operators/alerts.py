@@ -27,23 +27,23 @@ def impaired() -> Column:
     return F.col("drugged")
 
 
-def sleepy() -> Column:
-    """Fires on markers crossed with rapid steering after more than 200 travel minutes."""
+def sleepy(minutes: float = 200) -> Column:
+    """Fires on markers crossed with rapid steering after more than ``minutes`` of travel."""
     return (
         F.col("drivingOnMarkers")
         & F.col("rapidSteeringWheelMovement")
-        & greater(F.col("travelTimeTotal"), 200)
+        & greater(F.col("travelTimeTotal"), minutes)
     )
 
 
-def aggressive() -> Column:
-    """Fires on a forward-collision warning with the infotainment louder than 80."""
-    return F.col("forwardCollisionWarning") & greater(F.col("infotainmentVolume"), 80)
+def aggressive(volume: float = 80) -> Column:
+    """Fires on a forward-collision warning with the infotainment louder than ``volume``."""
+    return F.col("forwardCollisionWarning") & greater(F.col("infotainmentVolume"), volume)
 
 
-def poor_air() -> Column:
-    """Fires when the cabin is warmer than 25 or the oxygen level below 20."""
-    return greater(F.col("temperatureInside"), 25) | less(F.col("oxygenLevel"), 20)
+def poor_air(warm: float = 25, oxygen: float = 20) -> Column:
+    """Fires when the cabin is warmer than ``warm`` or the oxygen level below ``oxygen``."""
+    return greater(F.col("temperatureInside"), warm) | less(F.col("oxygenLevel"), oxygen)
 
 
 ALERT_RULES = {
