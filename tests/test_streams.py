@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import uuid
+from pathlib import Path
 
 import model
 import pytest
@@ -165,6 +166,17 @@ def test_backlog_is_worked_off_in_limited_batches(spark, odd):
     assert [r.topic for r in got.select("topic").distinct().collect()] == ["warnings"]
 
 
+def test_batches_limited_by_size_do_not_grow_with_the_number_of_files(spark, odd):
+    work = f"{checkpoint_root(spark)}/sized-{uuid.uuid4().hex}"
+    read_topic(spark, f"{odd}/car_feed.parquet").repartition(12).write.parquet(f"{work}/source/car_feed.parquet")
+    sizes = [f.stat().st_size for f in Path(f"{work}/source/car_feed.parquet").glob("*.parquet")]
+    query = alert_stream(spark, f"{work}/source/car_feed.parquet", f"{work}/sink", f"{work}/cp", batch_limit=f"{sum(sizes) // 3072 + 1}k")
+    query.awaitTermination()
+    assert 3 <= len([p for p in query.recentProgress if p["numInputRows"]]) <= 4
+    assert spark.read.parquet(f"{work}/sink").count() == jobs.driver_alerts_job(spark, odd).count()
+    assert _bag(streams.configured_fleet_run(spark, f"{work}/source").collect()) == _bag(streams.configured_fleet_run(spark, odd, batch_limit=1).collect())
+
+
 def test_single_branches_publish_to_kafka(spark, odd, tmp_path):
     # No connector is installed in tests, so Spark names the sink that it lacks.
     with pytest.raises(AnalysisException, match="(?i)kafka"):
@@ -253,7 +265,7 @@ def test_refused_records_are_kept_once(spark, request, tmp_path, folder):
 def test_settings_are_checked_before_any_output(spark, odd, tmp_path):
     out, feed = f"{tmp_path}/out", f"{odd}/car_feed.parquet"
     run = lambda source=feed, **settings: run_pipeline(spark, source, out, f"{tmp_path}/checkpoints", **settings)
-    for settings, name in [({"region": ""}, "region"), ({"extract_topic": "a/b"}, "a/b"), ({"analysis_topic": "car"}, "input"), ({"batch_limit": 0}, "batch_limit"), ({"archive_root": "kafka://b/t"}, "archive_root")]:
+    for settings, name in [({"region": ""}, "region"), ({"extract_topic": "a/b"}, "a/b"), ({"analysis_topic": "car"}, "input"), ({"batch_limit": 0}, "batch_limit"), ({"batch_limit": "0m"}, "batch_limit"), ({"archive_root": "kafka://b/t"}, "archive_root")]:
         with pytest.raises(ValueError, match=name):
             run(**settings)
     with pytest.raises(FileNotFoundError):
