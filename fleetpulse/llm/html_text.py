@@ -1,11 +1,11 @@
 """Extract the main text of web pages with wrappers induced from pages of the same host.
 
-Pages of a host come from one template. A page's tree is aligned with a reference page of its
+Pages of a host come from one template. Every page's tree is aligned with a reference page of its
 host by simple tree matching. Nodes whose text stays the same on most pages belong to the
-template; nodes whose text varies are slots for content. Slots that markup names as something
-else than content (menus, adverts, comments ...) are left out. An ``article`` or ``main``
-element marks its slot outright, so what it holds is content even where pages repeat it, and
-such pages are not aligned.
+template. The smallest element around all other text is the slot for content. Parts of it that
+markup names as something else (menus, adverts, comments ...) are left out. ``article`` and
+``main`` elements check the slot: where a page has them, they narrow it, or replace it if it
+misses one. What an ``article`` holds is content even where pages repeat it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,14 +51,14 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 class Node:
     """An element: its tag, the names in its attributes, and texts and elements in page order."""
 
-    __slots__ = ("names", "parts", "shape", "size", "tag")
+    __slots__ = ("children", "names", "parts", "shape", "size", "tag")
 
     def __init__(self, tag: str, names: str = ""):
-        self.tag, self.names, self.parts = tag, names, []
+        self.tag, self.names, self.parts, self.children = tag, names, [], []
 
-    @property
-    def children(self) -> list[Node]:
-        return [x for x in self.parts if isinstance(x, Node)]
+    def add(self, child: Node) -> None:
+        self.parts.append(child)
+        self.children.append(child)
 
     def own_text(self) -> str:
         return " ".join(" ".join(x for x in self.parts if isinstance(x, str)).split())
@@ -78,7 +78,7 @@ def parse(page: str | None) -> Node:
             stack[-1].parts.append(html.unescape(page[at : m.start()]))
         at = m.end()
         if m[1]:
-            stack[-1].parts.append(Node(m[1].lower()))
+            stack[-1].add(Node(m[1].lower()))
         if not m[4]:
             continue
         tag = m[4].lower()
@@ -94,7 +94,7 @@ def parse(page: str | None) -> Node:
             if stack[i].tag in SCOPE and stack[i].tag not in closes:
                 break
         node = Node(tag, " ".join(x or y or z for x, y, z in NAMED.findall(m[5])) if m[5] else "")
-        stack[-1].parts.append(node)
+        stack[-1].add(node)
         if tag not in VOID and not m[5].rstrip().endswith("/"):
             stack.append(node)
             is_open[tag] += 1
@@ -108,7 +108,11 @@ def alike(a: Node, b: Node) -> bool:
 
 
 def measure(root: Node) -> Node:
-    """Give every node its size (elements in it) and shape, which nodes with the same elements inside share."""
+    """Give every node its size (elements in it) and shape, which nodes with the same elements inside share.
+
+    A tree that has them is left as it is."""
+    if hasattr(root, "shape"):
+        return root
     order = [root]
     for node in order:
         order += node.children
@@ -190,6 +194,8 @@ class Matching:
         self.most(a, b)
         found = [(a, b)] if alike(a, b) else []
         for a, b in found:
+            if not a.children or not b.children:
+                continue
             xs, ys, ends = self._differing(a, b)
             found += ends + self._paired(xs, ys)
         return found
@@ -235,14 +241,39 @@ def content_wrappers(root: Node) -> set[int]:
     return {i for paths in (outer, in_main) for named in paths if len(named) == len(min(paths, key=len)) for i in named}
 
 
-def main_text(root: Node, template: frozenset[int]) -> str:
-    """The text of content slots, a line per block; ``template`` holds the identities of template nodes."""
+def left_out_of(root: Node) -> Callable[[Node], bool]:
+    """Tells which elements of a page are something else than content by their tags or names."""
     wrappers = content_wrappers(root)
+    return lambda node: node.tag in SKIPPED or is_other(node) and id(node) not in wrappers
 
-    def left_out(node: Node) -> bool:
-        return node.tag in SKIPPED or is_other(node) and id(node) not in wrappers
 
-    marked, stack = [], [root]
+def texts_by_place(page: Node, pairs: list[tuple[Node, Node]], places: dict[int, int]) -> Iterator[tuple[int, bool]]:
+    """For each text of a page that may be content: its place on the reference page, and whether that has the same text.
+
+    A text in an element that the reference page lacks has the place of the element around it.
+    """
+    partners, left_out, stack = {id(b): a for a, b in pairs}, left_out_of(page), [(page, 0)]
+    while stack:
+        node, place = stack.pop()
+        partner = partners.get(id(node))
+        place = place if partner is None else places[id(partner)]
+        if text := node.own_text():
+            yield place, partner is not None and partner.own_text() == text
+        stack += [(x, place) for x in node.children if not left_out(x)]
+
+
+def content_slot(reference: Node, places: dict[int, int], varying: list[int]) -> Node:
+    """The smallest element of the reference page that holds all places whose text is not the template's."""
+    measure(reference)
+    slot, first, last = reference, min(varying, default=0), max(varying, default=0)
+    while inner := [x for x in slot.children if places[id(x)] <= first and last < places[id(x)] + x.size]:
+        slot = inner[0]
+    return slot
+
+
+def marked_parts(top: Node, left_out: Callable[[Node], bool]) -> list[Node]:
+    """The outermost article and main elements within ``top``, in page order."""
+    marked, stack = [], [top]
     while stack:
         node = stack.pop()
         if left_out(node):
@@ -251,86 +282,121 @@ def main_text(root: Node, template: frozenset[int]) -> str:
             marked.append(node)
         else:
             stack += node.children[::-1]
-    blocks: list[list[str]] = [[]]
+    return marked
 
-    for top in marked or [root]:
-        inside, todo = bool(marked), [(None, top)]
-        while todo:
-            node, part = todo.pop()
-            if part is None:  # the end of a block
-                blocks.append([])
-            elif isinstance(part, str):
-                if inside or id(node) not in template:
-                    blocks[-1].append(part)
-            elif left_out(part) or part.tag == "header" and not inside:
-                blocks.append([])
-            else:
-                if part.tag == "br":
-                    blocks[-1].append(" ")
-                if part.tag not in INLINE:
+
+def is_content(slot: Node, root: Node, left_out: Callable[[Node], bool]) -> bool:
+    """Whether neither ``slot`` nor an element around it is left out."""
+    stack = [root]
+    while stack:
+        if (node := stack.pop()) is slot:
+            return True
+        stack += [x for x in node.children if not left_out(x)]
+    return False
+
+
+def main_text(root: Node, template: frozenset[int], slot: Node | None = None) -> str:
+    """The text of the content slot, a line per block; ``template`` holds the identities of template nodes.
+
+    Without a ``slot``, the whole page is taken for it.
+    """
+    left_out = left_out_of(root)
+    if slot and not is_content(slot, root, left_out):
+        slot = None
+    marked = marked_parts(slot or root, left_out)
+    if slot and len(everywhere := marked_parts(root, left_out)) > len(marked):
+        slot, marked = None, everywhere
+
+    def text(template: frozenset[int]) -> str:
+        blocks: list[list[str]] = [[]]
+        for top in marked or [slot or root]:
+            # Each part comes with the element around it, and whether an article holds it.
+            todo = [(None, top, top.tag == "article")]
+            while todo:
+                node, part, in_article = todo.pop()
+                if part is None:  # the end of a block
+                    blocks.append([])
+                elif isinstance(part, str):
+                    if in_article or id(node) not in template:
+                        blocks[-1].append(part)
+                elif left_out(part) or part.tag == "header" and not marked:
                     blocks.append([])
-                    todo.append((part, None))
-                todo += [(part, x) for x in reversed(part.parts)]
-    return "\n".join(t for b in blocks if (t := " ".join("".join(b).split())))
+                else:
+                    if part.tag == "br":
+                        blocks[-1].append(" ")
+                    in_article = in_article or part.tag == "article"
+                    if part.tag not in INLINE:
+                        blocks.append([])
+                        todo.append((part, None, in_article))
+                    todo += [(part, x, in_article) for x in reversed(part.parts)]
+        return "\n".join(t for b in blocks if (t := " ".join("".join(b).split())))
+
+    # A main element whose whole text is repeated, as on copies of a page, still holds the page's content.
+    return text(template) or (text(frozenset()) if marked and template else "")
 
 
 def extract_text(pages: DataFrame, constant: float = 0.8, least: int = 5, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """id, url and text of every page; the text is empty where a page has none.
 
-    A text belongs to the template if at least ``constant`` of a host's pages without an article
-    or main element, and ``least`` of them, repeat it in the same place. Pages without a host share one template. Null and
+    A text belongs to the template if at least ``constant`` of a host's pages, and ``least`` of
+    them, repeat it in the same place. Pages without a host share one template. Null and
     empty pages have no text. Nothing is dropped but for its place; repeated rows stay, and
     other columns are ignored.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1), F.lit("")))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    # An article or main element decides by itself, so only pages without one are aligned.
-    rows = rows.withColumn("host", F.when(~F.coalesce(F.col("html"), F.lit("")).rlike(r"(?i)<(article|main)\b"), F.col("host")))
     draw = F.struct(F.xxhash64("html"), "html")
-    references = cut(rows.where((F.length("html") > 0) & F.col("host").isNotNull()).groupBy("host").agg(F.min(draw)["html"].alias("reference"), F.count("*").alias("pages")))
+    references = cut(rows.where(F.length("html") > 0).groupBy("host").agg(F.min(draw)["html"].alias("reference"), F.count("*").alias("pages")))
 
     # Reference pages of up to 50 MB in all are broadcast; more are joined by a shuffle.
     small = (references.agg(F.sum(F.octet_length("reference"))).first()[0] or 0) <= 50_000_000
     near = F.broadcast if small else lambda df: df
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Which nodes of the host's reference page carry the same text on this page."""
+        """How many texts of each place of the host's reference page are the same there, and how many differ."""
         parsed: dict[str, tuple] = {}
         for batch in small_batches(batches):
-            found: dict[tuple[str, int], int] = {}
+            found: dict[tuple[str, int], list[int]] = {}
             for host, page, reference in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if host not in parsed:
                     parsed = {} if len(parsed) > 1000 else parsed
-                    parsed[host] = (root := parse(reference)), numbered(root)
-                root, places = parsed[host]
-                for a, b in match(root, parse(page)):
-                    if (text := a.own_text()) and text == b.own_text():
-                        key = host, places[id(a)]
-                        found[key] = found.get(key, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.int32()), pa.array(found.values(), pa.int64())], ["host", "node", "same"])
+                    parsed[host] = (first := parse(reference)), numbered(first)
+                first, places = parsed[host]
+                root = parse(page)
+                for place, same in texts_by_place(root, match(first, root), places):
+                    found.setdefault((host, place), [0, 0])[not same] += 1
+            columns = [pa.array([k[0] for k in found], pa.string()), pa.array([k[1] for k in found], pa.int32())]
+            columns += [pa.array([n[i] for n in found.values()], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "node", "same", "other"])
 
     shared = references.where(F.col("pages") >= least)
-    aligned = rows.join(near(shared), "host").select("host", "html", "reference").mapInArrow(compare, "host string, node int, same long")
-    nodes = aligned.groupBy("host", "node").agg(F.sum("same").alias("same")).join(shared.select("host", "pages"), "host")
-    nodes = nodes.where((F.col("same") >= least) & (F.col("same") >= constant * F.col("pages"))).groupBy("host").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    wrappers = cut(shared.join(nodes, "host").select("host", "reference", "nodes"))
+    aligned = rows.where(F.length("html") > 0).join(near(shared), "host").select("host", "html", "reference")
+    nodes = aligned.mapInArrow(compare, "host string, node int, same long, other long").groupBy("host", "node").agg(F.sum("same").alias("same"), F.sum("other").alias("other"))
+    nodes = nodes.join(shared.select("host", "pages"), "host")
+    fixed = (F.col("same") >= least) & (F.col("same") >= constant * F.col("pages"))
+    places = lambda kind: F.sort_array(F.collect_list(F.when(kind, F.col("node"))))
+    nodes = nodes.groupBy("host").agg(places(fixed).alias("fixed"), places(~fixed | (F.col("other") > 0)).alias("varying"))
+    wrappers = cut(shared.join(nodes, "host").select("host", "reference", "fixed", "varying"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parsed: dict[str, tuple] = {}
         for batch in small_batches(batches):
             texts = []
-            for page, host, reference, nodes in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
-                root, template = parse(page), frozenset()
-                if nodes:
+            for page, host, reference, fixed, varying in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
+                root, template, slot = parse(page), frozenset(), None
+                if reference is not None and page:
                     if host not in parsed:
                         parsed = {} if len(parsed) > 1000 else parsed
-                        parsed[host] = (first := parse(reference)), numbered(first)
-                    first, places = parsed[host]
-                    fixed = set(nodes)
-                    template = frozenset(id(b) for a, b in match(first, root) if places[id(a)] in fixed and a.own_text() == b.own_text())
-                texts.append(main_text(root, template))
+                        first = parse(reference)
+                        places = numbered(first)
+                        parsed[host] = first, places, content_slot(first, places, varying), set(fixed)
+                    first, places, content, same = parsed[host]
+                    pairs = match(first, root)
+                    slot = next((b for a, b in pairs if a is content), None)
+                    template = frozenset(id(b) for a, b in pairs if places[id(a)] in same and a.own_text() == b.own_text())
+                texts.append(main_text(root, template, slot))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    joined = rows.join(near(wrappers), "host", "left").select("id", "url", "html", "host", "reference", "nodes")
+    joined = rows.join(near(wrappers), "host", "left").select("id", "url", "html", "host", "reference", "fixed", "varying")
     return joined.mapInArrow(extract, f"id {kind}, url string, text string").toDF(id_col, url_col, "text")

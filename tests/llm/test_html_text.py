@@ -6,7 +6,7 @@ import html
 import random
 import re
 
-from fleetpulse.llm.html_text import Node, extract_text, match, parse
+from fleetpulse.llm.html_text import Node, content_slot, extract_text, match, numbered, parse
 
 
 def text_of(spark, *pages: tuple) -> list[str]:
@@ -48,6 +48,25 @@ def test_a_template_is_learned_where_markup_says_nothing(spark):
     assert got[12] == "Our great shop\nNews 99\nText 99 of the day\nCall us now"
 
 
+def test_the_template_decides_on_marked_pages_too(spark):
+    # Made up: main elements that also hold a notice without a telling name, articles that repeat a text, and copies of a page.
+    page = "<body><div>Shop</div><main><div>Order by phone</div><p>News {0}</p><p>Text {0}</p></main><div>Call</div></body>"
+    article = "<body><div>Shop</div><main><div>Order by phone</div><article><p>Dear readers</p><p>Text {0}</p></article></main></body>"
+    copy = "<body><div>Shop</div><main><p>News</p></main></body>"
+    pages = [(f"http://{host}/{i}", html.format(i)) for host, html in (("main", page), ("article", article), ("copy", copy)) for i in range(8)]
+    want = [f"News {i}\nText {i}" for i in range(8)] + [f"Dear readers\nText {i}" for i in range(8)] + ["News"] * 8
+    assert text_of(spark, *pages) == want
+
+
+def test_the_slot_is_the_smallest_element_around_the_content():
+    # Made up: a page whose menu and second block are its template.
+    root = parse("<body><nav>Menu</nav><div>Shop</div><div id='a'><p>One</p><p>Two</p></div></body>")
+    places = numbered(root)
+    varying = [places[id(x)] for x in root.children[0].children[2].children]
+    assert content_slot(root, places, varying).names == "a"
+    assert content_slot(root, places, varying[:1]).tag == "p"
+
+
 def test_the_tables_articles_are_whole(spark, sf01):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{sf01}/pages.parquet").collect()}
     rows = extract_text(spark.read.parquet(f"{sf01}/pages.parquet")).collect()
