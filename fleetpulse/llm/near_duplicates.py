@@ -123,14 +123,14 @@ def subset_boundary(percent: int, list_length: float) -> int:
 
 
 def join_keys(docs: DataFrame, percent: int, boundary: int, often: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Keys of every set of ``docs`` (id, text).
+    """Keys of every set of ``docs`` (id, text), with their traits in one number (see :func:`traits`).
 
+    Most rows are shuffled only to find that no other set has their key, so they are kept small.
     ``room`` is the most that a set can share with another when this key is the first that they
     share. ``short`` and ``long`` tell whether the key counts when the set is the smaller or the
     larger one of a pair.
     """
     shared = docs.sparkSession.sparkContext.broadcast((often.tobytes(), counts.tobytes()))
-    columns = ["key", "id", "n", "room", "short", "long"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, counts = (np.frombuffer(x, np.uint32) for x in shared.value)
@@ -156,11 +156,18 @@ def join_keys(docs: DataFrame, percent: int, boundary: int, often: np.ndarray, c
             found = [k for doc, s in zip(batch.column(0).to_pylist(), shingler(batch.column(1).to_pylist()), strict=True) for k in keys(doc, s)]
             for part in [found] if found else []:
                 sizes = [len(k[0]) for k in part]
-                arrays = [np.concatenate([k[0] for k in part]).view(np.int64), np.repeat([k[1] for k in part], sizes), np.repeat([k[2] for k in part], sizes).astype(np.int32)]
-                arrays += [np.concatenate([k[3] for k in part]).astype(np.int32), np.concatenate([k[4] for k in part]), np.concatenate([k[5] for k in part])]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], columns)
+                n, (room, short, long) = np.repeat([k[2] for k in part], sizes), (np.concatenate([k[i] for k in part]).astype(np.int64) for i in (3, 4, 5))
+                arrays = [np.concatenate([k[0] for k in part]).view(np.int64), np.repeat([k[1] for k in part], sizes), room << 32 | n << 2 | short << 1 | long]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["key", "id", "traits"])
 
-    return docs.mapInArrow(run, "key long, id long, n int, room int, short boolean, long boolean")
+    return docs.mapInArrow(run, "key long, id long, traits long")
+
+
+def traits(packed: str) -> list[Column]:
+    """room, n, short and long of a key, from the number that holds them in this order."""
+    bits = F.col(packed)
+    room, n = F.shiftright(bits, 32).cast("int"), F.shiftright(bits.bitwiseAND(0xFFFFFFFF), 2).cast("int")
+    return [room.alias("room"), n.alias("n"), (bits.bitwiseAND(2) != 0).alias("short"), (bits.bitwiseAND(1) != 0).alias("long")]
 
 
 def possible(a: str, b: str, percent: int) -> Column:
@@ -201,9 +208,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     boundary = subset_boundary(percent, list_length)
     firsts = docs.where(F.col("id").isNotNull()).transform(keep_ids, classes.where("first is not null").select(F.col("first").alias("id")).distinct(), "id")
     keys = join_keys(firsts, percent, boundary, often, counts)
-    row = F.struct("room", "n", "id", "short", "long")
-    centres = keys.groupBy("key").agg(F.count("*").alias("size"), F.max(row).alias("centre")).where("size > 1")
-    lists = cut_to_table(keys.join(centres, "key"))
+    centres = keys.groupBy("key").agg(F.count("*").alias("size"), F.max(F.struct("traits", "id")).alias("centre")).where("size > 1")
+    centre = F.struct(F.col("centre.id").alias("id"), *traits("centre.traits")).alias("centre")
+    lists = cut_to_table(keys.join(centres, "key").select("key", "id", *traits("traits"), "size", centre))
 
     to_centre = lists.select(F.struct("id", "n", "room", "short", "long").alias("x"), F.col("centre").alias("y"))
     best = to_centre.where("x.id <> y.id").where(possible("x", "y", percent)).groupBy("x.id", F.col("y.id").alias("centre")).agg(F.count("*").alias("shared"))
