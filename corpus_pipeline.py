@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import drop_ids, n_words, number_rows
+from fleetpulse.llm.common import batches_of_few_mb, drop_ids, n_words, number_rows
 from fleetpulse.llm.decontamination import find_benchmark_items
 from fleetpulse.llm.labelled import held_out
 from fleetpulse.llm.mixing import mix_sources, repeat_documents
@@ -30,7 +30,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     labels = spark.read.parquet(table(sf_dir, "labels")).where(~held_out("doc_id"))
     rows = number_rows(docs, ROW)
     scored = score_quality(rows, fit_quality(docs, labels), id_col=ROW)
-    return drop_ids(rows, scored.where(F.col("score") < LEAST_QUALITY).select(ROW), ROW).drop(ROW)
+    with batches_of_few_mb(spark):
+        return drop_ids(rows, scored.where(F.col("score") < LEAST_QUALITY).select(ROW), ROW).drop(ROW)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +46,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also a slightly changed one."""
     rows = number_rows(docs, ROW)
-    found = find_benchmark_items(rows, spark.read.parquet(table(sf_dir, "benchmark")), id_col=ROW)
-    return drop_ids(rows, found.select(ROW), ROW).drop(ROW)
+    with batches_of_few_mb(spark):
+        found = find_benchmark_items(rows, spark.read.parquet(table(sf_dir, "benchmark")), id_col=ROW)
+        return drop_ids(rows, found.select(ROW), ROW).drop(ROW)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.session import checkpoint_root, scratch_dir
@@ -66,6 +67,25 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterat
             yield batch.slice(i, rows)
 
 
+@contextmanager
+def batches_of_few_mb(spark: SparkSession) -> Iterator[None]:
+    """What runs inside hands texts to Python in batches of 2 MB, where Spark's own limit is 10,000 rows or 64 MB.
+
+    A batch takes several times its size, in Spark's process and in the Python one, and neither
+    gives all of it back. Frames that run later are not affected.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit, None)
+    spark.conf.set(limit, "2m")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(limit)
+        else:
+            spark.conf.set(limit, before)
+
+
 def sized(df: DataFrame, most: int = 1_000_000) -> DataFrame:
     """``df``, a stored frame of a few numbers per row, marked for broadcast if it has at most ``most`` rows.
 

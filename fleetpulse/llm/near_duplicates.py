@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.common import cut, cut_to_table, keep_ids, small_batches
+from fleetpulse.llm.common import batches_of_few_mb, cut, cut_to_table, keep_ids, small_batches
 from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.shingles import Shingler, mix
 
@@ -32,6 +32,8 @@ from fleetpulse.llm.shingles import Shingler, mix
 FREQUENT = 8
 #: Most frequent shingles whose frequencies are broadcast (8 bytes each); the order of the others does not depend on them.
 MOST_FREQUENT = 1_000_000
+#: Shingles that a task gathers before it counts them.
+COUNTED_TOGETHER = 500_000
 
 
 def set_digests(docs: DataFrame) -> DataFrame:
@@ -68,29 +70,38 @@ def frequencies(docs: DataFrame, shingles: int) -> tuple[np.ndarray, np.ndarray,
     """
     ranges = max(1, 1 << math.ceil(math.log2(max(1, shingles / 1_000_000))))
 
+    def counts_by_range(every: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(every), return_counts=True)
+        at = np.searchsorted(values, (np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(ranges))
+        parts = [(values[a:b], counts[a:b].astype(np.uint32)) for a, b in zip(at[:-1], at[1:], strict=True)]
+        once = [v[c == 1].tobytes() for v, c in parts]
+        more = [np.concatenate([v[c > 1], c[c > 1]]).tobytes() for v, c in parts]
+        return pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), pa.array(once, pa.binary()), pa.array(more, pa.binary())], ["range", "once", "more"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in small_batches(batches, 2000):
-            every = [(s >> np.uint64(32)).astype(np.uint32) for s in shingler(batch.column(0).to_pylist())]
-            values, counts = np.unique(np.concatenate(every or [np.zeros(0, np.uint32)]), return_counts=True)
-            at = np.searchsorted(values, (np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32)) // np.uint64(ranges))
-            parts = [(values[a:b], counts[a:b].astype(np.uint32)) for a, b in zip(at[:-1], at[1:], strict=True)]
-            once = [v[c == 1].tobytes() for v, c in parts]
-            more = [np.concatenate([v[c > 1], c[c > 1]]).tobytes() for v, c in parts]
-            yield pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), pa.array(once, pa.binary()), pa.array(more, pa.binary())], ["range", "once", "more"])
+        shingler, every, size = Shingler(), [], 0
+        for batch in small_batches(batches):
+            for s in shingler(batch.column(0).to_pylist()):
+                every.append((s >> np.uint64(32)).astype(np.uint32))
+                size += len(s)
+                if size >= COUNTED_TOGETHER:
+                    yield counts_by_range(every)
+                    every, size = [], 0
+        if every:
+            yield counts_by_range(every)
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
         values = [np.frombuffer(x, np.uint32) for x in group["once"]]
-        counts = [np.ones(len(x), np.int64) for x in values]
+        counts = [np.ones(len(x), np.uint32) for x in values]
         for x in group["more"]:
             v, c = np.frombuffer(x, np.uint32).reshape(2, -1)
             values.append(v)
-            counts.append(c.astype(np.int64))
+            counts.append(c)
         values, counts = np.concatenate(values), np.concatenate(counts)
         order = np.argsort(values, kind="stable")
         values, counts = values[order], counts[order]
         first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
-        total = np.add.reduceat(counts, first) if len(first) else counts
+        total = np.add.reduceat(counts, first, dtype=np.int64) if len(first) else counts
         often = total >= FREQUENT
         rest = pd.DataFrame({"value": [-1], "count": [int(total[~often].sum())], "lists": [int((~often).sum())]})
         return pd.concat([pd.DataFrame({"value": values[first][often].astype(np.int64), "count": total[often], "lists": 0}), rest])
@@ -201,7 +212,13 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     """
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100")
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    with batches_of_few_mb(docs.sparkSession):
+        grouped = components(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), percent)
+    return grouped.withColumnRenamed("id", id_col)
+
+
+def components(docs: DataFrame, percent: int) -> DataFrame:
+    """``docs`` (id, text) as id, n_shingles and component_id. All that reads texts runs before it returns."""
     sizes = cut(set_digests(docs))
     classes = cut(sizes.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first")))
     often, counts, list_length = frequencies(docs, sizes.agg(F.sum("n")).first()[0] or 0)
@@ -229,5 +246,5 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc
     groups = connected_components(links)
     classes = classes.join(groups, classes["first"] == groups["id"], "left").select("n", "d1", "d2", F.coalesce("component", "first").alias("component"))
     return sizes.join(classes, ["n", "d1", "d2"], "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+        "id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

@@ -14,8 +14,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _PLACE = _RANDOM.integers(1, 1 << 63, SIZE, dtype=np.uint64) | np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
-#: Bytes of text that are hashed together.
-BLOCK = 1 << 18
+#: Bytes of text that are hashed together; the numbers made on the way take many times as much.
+BLOCK = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -73,3 +73,21 @@ def test_tables_and_odd_rows(spark, sf01):
     assert group_near_duplicates(docs.limit(0)).collect() == []
     repeated = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, None), (2, "a B")], "doc_id long, text string")
     assert sorted(map(tuple, group_near_duplicates(repeated).collect()), key=str) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (None, 0, None), (None, 1, 1)]
+
+
+def test_python_gets_few_mb_of_text_at_once(spark, monkeypatch):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, digests = spark.conf.get(limit), near_duplicates.set_digests
+
+    def watched(docs):
+        def check(batches):
+            for batch in batches:
+                assert batch.nbytes < 4 << 20
+                yield batch
+
+        return digests(docs.mapInArrow(check, docs.schema))
+
+    monkeypatch.setattr(near_duplicates, "set_digests", watched)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat(concat(id, ' some words '), 200) AS text")
+    assert group_near_duplicates(docs).where("component_id = doc_id").count() == 3000
+    assert spark.conf.get(limit) == before
